@@ -17,13 +17,19 @@ def rewrite_by_rules(column: Column, scope: Column, rules: Iterable[tuple[str, s
     """Apply ordered ``(scope value, old, new)`` literal replace-all rules.
 
     Each rule applies to rows whose ``scope`` equals its scope value and sees
-    the result of the rules before it.  Rewrites are not idempotent: a rule
-    ``a -> ab`` turns an existing ``ab`` into ``abb``.
+    the result of the rules before it.  A row has one scope value, so the
+    rules of each scope form one chain of replaces inside a single ``CASE``;
+    the expression grows linearly with the rules.  Rewrites are not
+    idempotent: a rule ``a -> ab`` turns an existing ``ab`` into ``abb``.
     """
-    out = column
+    chains: dict[str, Column] = {}
     for scope_value, old, new in rules:
-        out = F.when(scope == F.lit(scope_value), replace_text(out, old, new)).otherwise(out)
-    return out
+        chains[scope_value] = replace_text(chains.get(scope_value, column), old, new)
+    out = None
+    for scope_value, chain in chains.items():
+        test = scope == F.lit(scope_value)
+        out = F.when(test, chain) if out is None else out.when(test, chain)
+    return column if out is None else out.otherwise(column)
 
 
 def format_label(*parts: object) -> Column:
