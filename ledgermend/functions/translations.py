@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY = F.create_map().cast("map<string,string>")
+def empty_map() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def as_map(field: Column) -> Column:
-    return F.coalesce(field, EMPTY)
+    return F.coalesce(field, empty_map())
 
 
 def get_translation(field: Column, lang: str, fallback: str | None = None) -> Column:

@@ -25,11 +25,11 @@ def one_row_per_key(source: DataFrame, keys: Sequence[str], values: Sequence[str
     rows collapse and differing rows for one key fail the job.
     """
     cols = [*keys, *values]
-    source = source.select(*cols).dropna(subset=list(keys))
     if order_by is not None:
-        return first_per_key(source.select(*cols, *_order_cols(source, order_by, cols)),
-                             keys, order_by).select(*cols)
-    distinct = source.distinct()
+        extra = _order_cols(source, order_by, cols)
+        ranked = source.select(*cols, *extra).dropna(subset=list(keys))
+        return first_per_key(ranked, keys, order_by).select(*cols)
+    distinct = source.select(*cols).dropna(subset=list(keys)).distinct()
     w = Window.partitionBy(*keys)
     versions = F.count(F.lit(1)).over(w)
     guard = F.when(versions > 1, F.raise_error(F.lit(
