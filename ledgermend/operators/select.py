@@ -60,12 +60,12 @@ def pattern_test(column: str | Column, pattern: str, case_sensitive: bool = True
     """SQL ``LIKE`` test.  Unanchored patterns match anywhere in the value.
 
     ``%`` and ``_`` inside the pattern stay wildcards; brackets and
-    parentheses are literal.  NULL values never match.
+    parentheses are literal.  A NULL value gives NULL, which a filter drops;
+    the plain test lets the scan push it down.
     """
     col = F.col(column) if isinstance(column, str) else column
     like = pattern if anchored else f"%{pattern}%"
-    test = col.like(like) if case_sensitive else col.ilike(like)
-    return F.coalesce(test, F.lit(False))
+    return col.like(like) if case_sensitive else col.ilike(like)
 
 
 def filter_pattern(df: DataFrame, column: str, pattern: str, case_sensitive: bool = True,
@@ -74,9 +74,13 @@ def filter_pattern(df: DataFrame, column: str, pattern: str, case_sensitive: boo
 
 
 def contains_literal(column: str | Column, text: str) -> Column:
-    """Case-sensitive literal substring test; NULL values give false."""
+    """Case-sensitive literal substring test.
+
+    A NULL value gives NULL (no match in a filter); kept plain so that the
+    Parquet scan receives it as a pushed-down ``StringContains``.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(col.contains(text), F.lit(False))
+    return col.contains(text)
 
 
 def scope_active(df: DataFrame, scope: str = "active", column: str = "active") -> DataFrame:
