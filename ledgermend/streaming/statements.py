@@ -19,6 +19,19 @@ from ledgermend.sources.bank_statements import parse_statements
 from ledgermend.sources.tables import declared_schema
 
 
+# State of seen paths lives in RocksDB (off the JVM heap, spilled to disk), so
+# it can grow with the number of uploads.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Switch the session to the RocksDB state store unless another was chosen."""
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+
+
 def statement_stream(spark: SparkSession, uploads: str, max_files_per_trigger: int | None = None
                      ) -> DataFrame:
     """Streaming statement lines from upload files under ``uploads`` (a folder or glob)."""
@@ -38,6 +51,7 @@ def start_statement_ingest(spark: SparkSession, uploads: str, table: str, checkp
     ``available_now`` processes what has arrived and stops; otherwise the
     query keeps running and picks up new uploads as they land.
     """
+    use_rocksdb_state(spark)
     writer = statement_stream(spark, uploads, max_files_per_trigger).writeStream \
         .format("parquet").outputMode("append") \
         .option("path", table).option("checkpointLocation", checkpoint)
