@@ -97,16 +97,19 @@ def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> i
 
 
 def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
-                steps: Sequence[Step] = UPGRADE_STEPS, last: int | None = None
-                ) -> tuple[Tables, list[StepResult]]:
-    """Run ``steps`` (up to step number ``last``) over ``db``, snapshotting under ``root``.
+                steps: Sequence[Step] = UPGRADE_STEPS, last: int | None = None,
+                first: int | None = None) -> tuple[Tables, list[StepResult]]:
+    """Run steps ``first`` to ``last`` (1-based, inclusive) over ``db``, snapshotting under ``root``.
 
     Returns the final tables and one result per completed step; steps whose
-    snapshot is complete are skipped and their tables re-read.
+    snapshot is complete are skipped and their tables re-read.  Steps before
+    ``first`` are not run: ``db`` is taken as their result.
     """
     tables: Tables = dict(db)
     results: list[StepResult] = []
     for step_no, step in enumerate(steps, start=1):
+        if first is not None and step_no < first:
+            continue
         if last is not None and step_no > last:
             break
         folder = f"{root.rstrip('/')}/{step_label(step_no, step)}"

@@ -147,6 +147,16 @@ def write_tables(db: Mapping[str, DataFrame], target: str, mode: str = "errorife
         df.write.mode(mode).parquet(table_path(target, name))
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Freeze an intermediate result: write it once and continue from the copy.
+
+    Only worth it when the result is reused (several later updates read it);
+    the copy also cuts the plan's lineage.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_marker(spark: SparkSession, folder: str, payload: Mapping[str, object]) -> None:
     """Write the completion marker of ``folder``; it must be the last write."""
     spark.createDataFrame([(json.dumps(dict(payload), sort_keys=True),)], "value string") \
