@@ -92,6 +92,33 @@ def continue_open_sequences(scope: DataFrame, moves: DataFrame, lock_date: dt.da
         "sequence_prefix", number.alias("sequence_number"))
 
 
+def scope_numbers(scope: DataFrame, moves: DataFrame, lock_date: dt.date = LOCK_DATE,
+                  code: str = ASSET_JOURNAL_CODE) -> DataFrame:
+    """Numbers of every scope move in one numbering pass.
+
+    Locked and open moves are numbered side by side, grouped by (locked,
+    month prefix): locked ones ordered by date, old reference and id from 1,
+    open ones by date and id after the highest number other moves used for
+    their prefix.  Same result as ``renumber_locked_moves`` together with
+    ``continue_open_sequences``, with one range partitioning of the scope.
+    """
+    locked = _is_locked(lock_date)
+    keyed = scope.select(
+        "id", "date", locked.alias("__locked"),
+        F.when(locked, F.coalesce(F.col("ref"), F.lit(""))).otherwise(F.lit("")).alias("__ref"),
+        month_prefix(code, F.col("date")).alias("sequence_prefix"))
+    numbered = number_within_groups(keyed, ["__locked", "sequence_prefix"], ["date", "__ref", "id"], "__n")
+    others = moves.join(scope.select(F.col("id").alias("__sid")), moves["id"] == F.col("__sid"), "left_anti")
+    used = others.filter(F.col("sequence_prefix").isNotNull()).groupBy("sequence_prefix") \
+        .agg(F.max("sequence_number").alias("__used"))
+    joined = numbered.join(used, "sequence_prefix", "left")
+    number = F.when(F.col("__locked"), F.col("__n")) \
+        .otherwise(F.coalesce(F.col("__used"), F.lit(0)) + F.col("__n")).cast("long")
+    return joined.select(
+        F.col("id").alias("move_id"), numbered_name(F.col("sequence_prefix"), number).alias("name"),
+        "sequence_prefix", number.alias("sequence_number"))
+
+
 def asset_move_labels(scope: DataFrame, asset_lines: DataFrame, assets: DataFrame) -> DataFrame:
     """``"<asset name> - <line name>"`` from the lowest-id asset line of each scope move.
 
@@ -129,8 +156,7 @@ def rehome_asset_entries(moves: DataFrame, asset_lines: DataFrame, assets: DataF
                          journals: DataFrame, lock_date: dt.date = LOCK_DATE) -> DataFrame:
     """Every move; depreciation entries get the new journal, numbers and labels."""
     scope = scope_moves(moves, asset_lines)
-    numbers = renumber_locked_moves(scope, lock_date).unionByName(
-        continue_open_sequences(scope, moves, lock_date))
+    numbers = scope_numbers(scope, moves, lock_date)
     labels = asset_move_labels(scope, asset_lines, assets)
     changes = numbers.join(labels, "move_id", "full_outer").select(
         "move_id", F.col("name").alias("__name"), F.col("sequence_prefix").alias("__prefix"),
