@@ -59,16 +59,20 @@ def rows_differ(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Co
     return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
 
 
-def detect_drift(current: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
+def detect_drift(current: DataFrame, expected: DataFrame, keys: Sequence[str],
+                 current_unique: bool = False, expected_unique: bool = False) -> DataFrame:
     """Report ``added``, ``removed`` and ``changed`` keys of ``current`` against ``expected``.
 
-    Rows sharing a key are read as one row on each side.  Keys that are
-    identical on both sides give no row.
+    Rows sharing a key are read as one row on each side (a side already known
+    to hold one row per key skips that step).  Keys that are identical on
+    both sides give no row.
     """
     keys = list(keys)
     values = [c for c in expected.columns if c not in keys]
-    cur = unique_rows(current.select(*keys, *values)).withColumn("__cur", F.lit(True))
-    exp = unique_rows(expected.select(*keys, *values)).withColumn("__exp", F.lit(True))
+    cur = current.select(*keys, *values)
+    exp = expected.select(*keys, *values)
+    cur = (cur if current_unique else unique_rows(cur)).withColumn("__cur", F.lit(True))
+    exp = (exp if expected_unique else unique_rows(exp)).withColumn("__exp", F.lit(True))
     joined = cur.alias("c").join(exp.alias("e"), on=keys, how="full_outer")
     c_cols = [F.col(f"c.{v}") for v in values]
     e_cols = [F.col(f"e.{v}") for v in values]

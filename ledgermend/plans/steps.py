@@ -91,9 +91,15 @@ def step_label(step_no: int, step: Step) -> str:
     return f"{step_no:02d}-{step.name}"
 
 
-def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> int:
-    """Keys added, removed or changed (NULL equal to NULL); repeated rows count once."""
-    return detect_drift(after, before, keys).count()
+def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
+                  before_unique: bool = False) -> int:
+    """Keys added, removed or changed (NULL equal to NULL); repeated rows count once.
+
+    ``after`` is a step's output, one row per key; ``before`` is read as one
+    row per key unless it is known to be one already.
+    """
+    return detect_drift(after, before, keys, current_unique=True,
+                        expected_unique=before_unique).count()
 
 
 def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
@@ -106,6 +112,7 @@ def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
     ``first`` are not run: ``db`` is taken as their result.
     """
     tables: Tables = dict(db)
+    stepped: set[str] = set()  # tables produced by a step hold one row per key
     results: list[StepResult] = []
     for step_no, step in enumerate(steps, start=1):
         if first is not None and step_no < first:
@@ -117,6 +124,7 @@ def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
             marker = read_marker(spark, folder)
             for name in marker["tables"]:
                 tables[name] = spark.read.parquet(table_path(f"{folder}/{marker['attempt']}", name))
+                stepped.add(name)
             results.append(StepResult(step_no, step.name, int(marker["rows_changed"]), True))
             log.info("step %d %s: complete, skipped", step_no, step.name)
             continue
@@ -129,11 +137,13 @@ def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
             log.exception("step %d %s failed; the run stops here", step_no, step.name)
             break
         fresh = {name: spark.read.parquet(table_path(f"{folder}/{attempt}", name)) for name in changed}
-        rows_changed = sum(count_changes(tables[name], fresh[name], TABLE_KEYS.get(name, ("id",)))
+        rows_changed = sum(count_changes(tables[name], fresh[name], TABLE_KEYS.get(name, ("id",)),
+                                         before_unique=name in stepped)
                            for name in fresh)
         write_marker(spark, folder, {"step": step.name, "attempt": attempt,
                                      "tables": sorted(fresh), "rows_changed": rows_changed})
         tables.update(fresh)
+        stepped.update(fresh)
         results.append(StepResult(step_no, step.name, rows_changed, False))
         log.info("step %d %s: %d rows changed", step_no, step.name, rows_changed)
     return tables, results
