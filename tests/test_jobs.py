@@ -108,3 +108,35 @@ def test_failing_step_stops_the_run(spark):
     plan = (steps.UPGRADE_STEPS[0], steps.Step("broken", broken), steps.UPGRADE_STEPS[2])
     _, results = steps.apply_steps(spark, read_tables(spark, folder), tempfile.mkdtemp(prefix="run-"), plan)
     assert [r.step_name for r in results] == ["backfill_account_root"]
+
+
+def test_kpi_rebuild_order_and_validation(spark):
+    from ledgermend.plans import kpi
+    from ledgermend.session import path_exists
+    db = read_tables(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="kpi-")
+    kpis = [kpi.Kpi("kpi_small", "SELECT journal_id, n FROM kpi_big WHERE n > 1", weight=0),
+            kpi.Kpi("kpi_big", "SELECT journal_id, count(*) AS n FROM account_move GROUP BY journal_id",
+                    weight=3, cluster_by=("journal_id",))]
+    report = {r.table_name: r for r in kpi.rebuild_kpi_tables(spark, db, kpis, root).collect()}
+    assert report["kpi_big"].position == 1 and report["kpi_small"].position == 2
+    expected = duckdb.sql(
+        f"SELECT count(*) FROM (SELECT journal_id FROM read_parquet('{data_dir('sf0.001')}/account_move.parquet') "
+        "GROUP BY journal_id HAVING count(*) > 1)").fetchall()[0][0]
+    assert report["kpi_small"].row_count == expected
+    bad_root = tempfile.mkdtemp(prefix="kpi-")
+    with pytest.raises(Exception):
+        kpi.rebuild_kpi_tables(spark, db, [kpi.Kpi("kpi_bad", "SELECT no_such_column FROM account_move")],
+                               bad_root)
+    assert not path_exists(spark, f"{bad_root}/kpi_bad")
+
+
+def test_publish_refuses_existing_version(spark):
+    from ledgermend.sources.tables import is_complete, publish_tables
+    db = read_tables(spark, data_dir("sf0.001"), ["res_currency", "res_company"])
+    target = tempfile.mkdtemp(prefix="publish-")
+    folder, counts = publish_tables(spark, db, target, "v1")
+    assert is_complete(spark, folder)
+    assert {r.table_name: r.row_count for r in counts.collect()} == {"res_currency": 6, "res_company": 6}
+    with pytest.raises(FileExistsError):
+        publish_tables(spark, db, target, "v1")
