@@ -8,12 +8,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions.
+# Settings the jobs are planned for: adaptive execution re-plans joins and
+# partition counts from runtime sizes and splits skewed join partitions; a
+# join on (move_id, product_id) may reuse a partitioning on move_id alone,
+# so journal items are shuffled once for both ledger joins (move_id has
+# one value per entry, far too many to concentrate rows).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
