@@ -67,12 +67,28 @@ def _surplus(df: DataFrame, keys) -> DataFrame:
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("bad_rows"))
 
 
+def _line_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Duplicate-id and exact-repeat counts from one aggregation of the lines.
+
+    Each distinct row is counted once (partial in every map task); exact
+    repeats are the surplus copies, and ids with several rows are found by
+    regrouping the distinct rows, which are far fewer.  Both checks read the
+    same aggregation, so its shuffle runs once.
+    """
+    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeats = counted.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("bad_rows"))
+    per_id = counted.groupBy("id").agg(F.sum("n").alias("rows")).filter(F.col("rows") > 1)
+    duplicates = per_id.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("bad_rows"))
+    return duplicates, repeats
+
+
 def integrity_report(db: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, check, bad_rows)`` for every check, zero counts included; one job."""
     lines, moves = db["account_move_line"], db["account_move"]
+    duplicates, repeats = _line_copies(lines)
     checks = [
-        _check("account_move_line", "duplicate_id", _repeated_keys(lines, ["id"])),
-        _check("account_move_line", "exact_repeat", _surplus(lines, lines.columns)),
+        _check("account_move_line", "duplicate_id", duplicates),
+        _check("account_move_line", "exact_repeat", repeats),
         _check("account_move_line", "orphan_move", _orphans(lines, "move_id", moves)),
         _check("account_move_line", "orphan_account", _orphans(lines, "account_id", db["account_account"])),
         _check("account_move", "unknown_company", _orphans(moves, "company_id", db["res_company"])),
