@@ -30,10 +30,10 @@ from ledgermend.functions.money import (MONEY, credit_of, debit_of, round_to_sca
                                         signed_amount)
 from ledgermend.operators.mutate import update_where
 from ledgermend.operators.select import contains_literal, pattern_test
-from ledgermend.operators.sets import dedupe_extract, unique_rows
+from ledgermend.operators.sets import count_copies, fail_on_key_conflicts, unique_rows
 from ledgermend.operators.sizing import bounded_broadcast
 from ledgermend.session import new_run_dir
-from ledgermend.sources.tables import read_table
+from ledgermend.sources.tables import materialize, read_table
 
 log = logging.getLogger(__name__)
 
@@ -333,10 +333,17 @@ def find_grouped_lines_any_case_job(spark: SparkSession, source: str) -> DataFra
 
 
 def dedupe_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Validate a journal item extract: quarantine repeats, fail on conflicting ids."""
-    clean, quarantine = dedupe_extract(lines.select(*LINE_COLUMNS), ("id",), "account_move_line")
-    quarantine.write.mode("errorifexists").parquet(f"{target}/quarantine.parquet")
-    return clean
+    """Validate a journal item extract: quarantine repeats, fail on conflicting ids.
+
+    Distinct rows are counted once and staged under ``target``; the
+    quarantine (rows occurring more than once, with their count) and the
+    clean lines are both read from that copy, so the extract is aggregated
+    a single time.
+    """
+    staged = materialize(count_copies(lines.select(*LINE_COLUMNS), "copies"),
+                         f"{target}/distinct_rows.parquet")
+    staged.filter(F.col("copies") > 1).write.mode("errorifexists").parquet(f"{target}/quarantine.parquet")
+    return fail_on_key_conflicts(staged.drop("copies"), ["id"], "account_move_line")
 
 
 def dedupe_extracted_lines_job(spark: SparkSession, source: str) -> DataFrame:

@@ -140,3 +140,24 @@ def test_publish_refuses_existing_version(spark):
     assert {r.table_name: r.row_count for r in counts.collect()} == {"res_currency": 6, "res_company": 6}
     with pytest.raises(FileExistsError):
         publish_tables(spark, db, target, "v1")
+
+
+def test_extract_validation_quarantines_and_fails(spark):
+    from decimal import Decimal
+
+    from ledgermend.sources.tables import TABLE_SCHEMAS
+
+    def line(i, balance):
+        return (i, 1, 1, 10, None, None, None, "x", "product", None, None, Decimal(balance),
+                None, None, None, None, None)
+
+    schema = TABLE_SCHEMAS["account_move_line"]
+    copies = spark.createDataFrame([line(1, "5"), line(1, "5"), line(1, "5"), line(2, "7")], schema)
+    target = tempfile.mkdtemp(prefix="extract-")
+    clean = ledger.dedupe_lines(spark, copies, target)
+    assert sorted(r.id for r in clean.collect()) == [1, 2]
+    quarantine = spark.read.parquet(f"{target}/quarantine.parquet").collect()
+    assert [(r.id, r.copies) for r in quarantine] == [(1, 3)]
+    conflicting = spark.createDataFrame([line(1, "5"), line(1, "6")], schema)
+    with pytest.raises(Exception):
+        ledger.dedupe_lines(spark, conflicting, tempfile.mkdtemp(prefix="extract-")).collect()
