@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Row bound under which a dimension or rule table is sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unhinted and
-    joins by shuffle (adaptive execution may still broadcast it at run time).
+    The check takes at most ``max_rows + 1`` one-column rows with a collect
+    limit, which scans partitions a few at a time and stops as soon as the
+    bound is passed, so a table that turns out to be large costs little.
+    Such a table is returned unhinted and joins by shuffle (adaptive
+    execution may still broadcast it at run time).
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    taken = df.select(F.lit(1).alias("one")).limit(max_rows + 1).collect()
+    return F.broadcast(df) if len(taken) <= max_rows else df
 
 
 def literal_table(spark, rows, schema: str) -> DataFrame:
