@@ -161,3 +161,10 @@ def test_extract_validation_quarantines_and_fails(spark):
     conflicting = spark.createDataFrame([line(1, "5"), line(1, "6")], schema)
     with pytest.raises(Exception):
         ledger.dedupe_lines(spark, conflicting, tempfile.mkdtemp(prefix="extract-")).collect()
+
+
+def test_step_range_runs_only_the_chosen_steps(spark):
+    db = read_tables(spark, data_dir("sf0.001"))
+    _, results = steps.apply_steps(spark, db, tempfile.mkdtemp(prefix="run-"), first=2, last=3)
+    assert [(r.step_no, r.step_name) for r in results] == [(2, "normalize_account_codes"),
+                                                          (3, "rekey_external_ids")]

@@ -254,3 +254,13 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(name), StringContains(name,(OLD GROUPED ITEM))" in plan
     assert "ReadSchema: struct<move_id:bigint,name:string>" in plan
+
+
+def _hinted(df) -> bool:
+    return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from ledgermend.operators.sizing import bounded_broadcast
+    assert _hinted(bounded_broadcast(spark.range(0, 50), max_rows=100))
+    assert not _hinted(bounded_broadcast(spark.range(0, 5000, numPartitions=20), max_rows=100))
