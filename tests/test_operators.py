@@ -264,3 +264,42 @@ def test_broadcast_only_below_the_bound(spark):
     from ledgermend.operators.sizing import bounded_broadcast
     assert _hinted(bounded_broadcast(spark.range(0, 50), max_rows=100))
     assert not _hinted(bounded_broadcast(spark.range(0, 5000, numPartitions=20), max_rows=100))
+
+
+def test_selection_and_small_operators(spark):
+    from ledgermend.operators.aggregate import distinct_parents, group_by_period
+    from ledgermend.operators.joins import filter_by_related
+    from ledgermend.operators.order import sort_records
+    from ledgermend.operators.select import filter_records, scope_active
+    from ledgermend.operators.sequence import create_records
+    from ledgermend.operators.sets import union_records
+
+    # Made-up partners for the test.
+    people = spark.createDataFrame([(1, "a", True), (2, None, False), (3, "c", None), (4, "d", True)],
+                                   "id long, ref string, active boolean")
+    assert sorted(r.id for r in filter_records(people, [("ref", "=", None)]).collect()) == [2]
+    assert sorted(r.id for r in filter_records(people, [("id", "in", [1, 2, 3])],
+                                               [("ref", "=", "c"), ("id", "<=", 1)]).collect()) == [1, 3]
+    assert sorted(r.id for r in filter_records(people, [("ref", "!=", "a")]).collect()) == [3, 4]
+    assert sorted(r.id for r in scope_active(people).collect()) == [1, 4]
+    assert sorted(r.id for r in scope_active(people, "archived").collect()) == [2, 3]
+
+    users = spark.createDataFrame([(10, 1), (11, 3)], "id long, partner_id long")
+    groups = spark.createDataFrame([(10, 7), (11, 8), (11, 7)], "user_id long, group_id long")
+    members = spark.createDataFrame([(100, 10), (101, 11), (102, 12)], "id long, user_id long")
+    hit = filter_by_related(members, [("user_id", users, "id"), ("id", groups, "user_id")],
+                            F.col("group_id") == 7)
+    assert sorted(r.id for r in hit.collect()) == [100, 101]
+
+    moves = spark.createDataFrame([(1, dt.date(2025, 1, 3)), (2, dt.date(2025, 1, 31)), (3, dt.date(2025, 2, 1))],
+                                  "id long, date date")
+    months = {r.month_start: (r.rows, r.date_to) for r in group_by_period(moves, "date").collect()}
+    assert months == {dt.date(2025, 1, 1): (2, dt.date(2025, 2, 1)), dt.date(2025, 2, 1): (1, dt.date(2025, 3, 1))}
+    lines = spark.createDataFrame([(1, 5), (2, 5), (3, None), (4, 6)], "id long, move_id long")
+    assert sorted(r.move_id for r in distinct_parents(lines, "move_id").collect()) == [5, 6]
+    assert union_records(people.select("id"), people.select("id"), distinct=True).count() == 4
+    ordered = [r.id for r in sort_records(people, ["ref", "-id"], {"ref": ""}).collect()]
+    assert ordered == [2, 1, 3, 4]
+    table, new = create_records(people, spark.createDataFrame([("y",), ("x",)], "ref string"), ["ref"])
+    assert sorted((r.id, r.ref) for r in new.collect()) == [(5, "x"), (6, "y")]
+    assert table.count() == 6
