@@ -151,7 +151,11 @@ def snapshot_profile_approx_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def detect_drift_job(spark: SparkSession, source: str) -> DataFrame:
-    """Repaired journal items against the original copy: added, removed and changed ids."""
+    """Repaired journal items against the original copy: added, removed and changed ids.
+
+    The repair already returns one row per line, so only the original copy
+    is de-duplicated (and that aggregation is shared with the repair's own).
+    """
     lines = read_table(spark, source, "account_move_line")
     moves = read_table(spark, source, "account_move")
-    return detect_drift(ledger_repair(lines, moves), lines, ["id"])
+    return detect_drift(ledger_repair(lines, moves), lines, ["id"], current_unique=True)
