@@ -303,3 +303,20 @@ def test_selection_and_small_operators(spark):
     table, new = create_records(people, spark.createDataFrame([("y",), ("x",)], "ref string"), ["ref"])
     assert sorted((r.id, r.ref) for r in new.collect()) == [(5, "x"), (6, "y")]
     assert table.count() == 6
+
+
+def test_repair_shuffles_lines_once_on_move_id(spark):
+    import re
+    folder = data_dir("sf0.001")
+    lines = read_table(spark, folder, "account_move_line")
+    moves = read_table(spark, folder, "account_move")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(ledger.repaired_lines_with_flags(lines, moves))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert not re.search(r"Exchange hashpartitioning\(move_id#\d+L, product_id#\d+L", plan)
+    assert re.search(r"Exchange hashpartitioning\(move_id#\d+L, \d+\)", plan)
