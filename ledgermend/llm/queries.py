@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.llm import language, leakage, lines, packing, similar
+from ledgermend.llm import archive, articles, language, leakage, lines, neighbours, packing, passages, similar
 from ledgermend.llm.common import fold
 
 
@@ -40,3 +40,26 @@ def identify_languages_job(spark: SparkSession, source: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its group of equal and similar texts."""
     return similar.similar_documents(table(spark, source, "documents"))
+
+
+def remove_repeated_passages_job(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur twice."""
+    return passages.remove_repeated_passages(table(spark, source, "documents")).drop("kept")
+
+
+def nearest_vectors_job(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_vectors(table(spark, source, "embeddings"))
+
+
+def archive_pages_job(spark: SparkSession, source: str) -> DataFrame:
+    """All pages written to an archive and read back from it."""
+    records = archive.read_archive(archive.write_archive(table(spark, source, "pages")))
+    return records.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+                          F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
+
+
+def extract_articles_job(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, source, "pages").select("page_id", "url", "html")
+    return articles.extract_articles(pages)
