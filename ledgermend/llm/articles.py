@@ -107,7 +107,7 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
             here = Element(name, here, stands_around(name, tag[3], here))
         links = 0
     end_block()
-    return blocks if root else []
+    return blocks
 
 
 def score(element: Element, text: str, linked: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.llm import archive, articles, language, leakage, lines, neighbours, packing, passages, similar
+from ledgermend.llm import archive, articles, language, leakage, lines, neighbours, packing, passages, scoring, similar
 from ledgermend.llm.common import fold
 
 
@@ -42,6 +42,12 @@ def similar_documents_job(spark: SparkSession, source: str) -> DataFrame:
     return similar.similar_documents(table(spark, source, "documents"))
 
 
+def score_texts_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's probability under a model that learned from six sevenths of them."""
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    return scoring.score_texts(docs.withColumn("held_out", fold(F.col("doc_id"), 7) == 2))
+
+
 def remove_repeated_passages_job(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur twice."""
     return passages.remove_repeated_passages(table(spark, source, "documents")).drop("kept")

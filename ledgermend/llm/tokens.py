@@ -12,6 +12,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 # The split rule of the word-end vocabulary: contractions, letter runs, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
+ASCII_BLANKS = {9: " ", 10: " ", 11: " ", 12: " ", 13: " "}
 CACHED_WORDS = 400_000
 WORDS_PER_CALL = 1_000
 
@@ -45,6 +46,7 @@ class WordEncoder:
         ])
         vocabulary = self.whole.get_vocab()
         self.size = max(vocabulary.values()) + 1
+        self.blank_id, self.end_id = vocabulary["<|startoftext|>"], vocabulary["<|endoftext|>"]
         self.ends = np.zeros(self.size, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.cache: dict[str, bytes] = {"": b""}
@@ -58,6 +60,20 @@ class WordEncoder:
         get = self.cache.__getitem__
         return [b"".join(map(get, row)) for row in words]
 
+    def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids in order, the ids of each word, and the words of each text.
+
+        Words are cut at ASCII white space only.  One without ids of its own (a
+        blank of another script) counts as ``blank_id``.
+        """
+        texts = [text.translate(ASCII_BLANKS) for text in texts]
+        self.encode(texts)
+        get, blank = self.cache.__getitem__, self._bytes([self.blank_id])
+        coded = [[get(word) or blank for word in text.split(" ") if word] for text in texts]
+        found = [ids for row in coded for ids in row]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), "<u4").astype(np.int64), sizes, np.array(list(map(len, coded)), np.int64)
+
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if len(w.split()) == 1 and w.isprintable()]
         for word in set(words).difference(plain):
