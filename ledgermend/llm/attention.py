@@ -16,7 +16,9 @@ import numpy as np
 BLOCK = 16
 SIZE = 16
 EXPERTS = 32
-STEP_BLOCKS = 2_048
+STEP_BLOCKS = 512
+# Which of a block's places and those before it each place sees.
+SEEN = (np.arange(2 * BLOCK)[None] <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.float32)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -54,14 +56,21 @@ class AttentionModel:
     push: np.ndarray
     experts: np.ndarray
 
-    def mix(self, inputs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The mix after each input of some blocks, each block seeing also the one ``before`` it."""
+    def chances(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The probability of each target after its input, each block seeing also the one ``before`` it.
+
+        Sums stand in a column of ones beside the values.  A blank place reads the
+        last row of each table, whose value and one are zero, so it weighs nothing.
+        """
         seen = np.concatenate([before, inputs], 1)
-        scores = self.query[inputs] @ self.key[seen].transpose(0, 2, 1)
-        hidden = np.arange(2 * BLOCK)[None] > np.arange(BLOCK)[:, None] + BLOCK
-        scores[:, hidden] = -1e9
-        scores += np.where(seen < 0, np.float32(-1e9), np.float32(0))[:, None]
-        return softmax(self.own[inputs] + (softmax(scores) @ self.value[seen]) @ self.push)
+        heed = self.query[inputs] @ self.key[seen].transpose(0, 2, 1)
+        np.exp(np.minimum(heed, 60, out=heed), out=heed)
+        heed *= SEEN
+        context = heed @ self.value[seen]
+        push = (context[..., :-1] / context[..., -1:]) @ self.push
+        push += self.own[inputs]
+        np.exp(np.minimum(push, 60, out=push), out=push)
+        return np.einsum("bik,bik->bi", push, self.experts[targets]) / push.sum(-1)
 
     def log10(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of every token of texts laid end to end."""
@@ -73,8 +82,7 @@ class AttentionModel:
         rows = np.flatnonzero(scored)
         for at in range(0, len(rows), STEP_BLOCKS):
             some = rows[at:at + STEP_BLOCKS]
-            mix = self.mix(inputs[some], inputs[some - 1])
-            chances[some] = np.einsum("bik,bik->bi", mix, self.experts[targets[some]])
+            chances[some] = self.chances(inputs[some], inputs[some - 1], targets[some])
         return np.log10(chances.ravel()[place])
 
 
@@ -95,7 +103,7 @@ def train_attention(ids: np.ndarray, sizes: np.ndarray, vocabulary: int, start:
     plain = (np.bincount(ids, minlength=vocabulary) + 0.05) / (len(ids) + 0.05 * vocabulary)
     experts = plain[:, None] * np.exp(draw.normal(0, 0.7, (vocabulary, EXPERTS)))
     experts = (experts / experts.sum(0)).astype(np.float32)
-    hidden = np.arange(2 * BLOCK)[None] > np.arange(BLOCK)[:, None] + BLOCK
+    hidden = SEEN == 0
     scale, step = np.float32(SIZE ** -0.5), 0
     for _ in range(epochs):
         order = draw.permutation(rows)
@@ -143,7 +151,9 @@ def train_attention(ids: np.ndarray, sizes: np.ndarray, vocabulary: int, start:
                 experts = (fresh / fresh.sum(0)).astype(np.float32)
                 gathered *= 0.7
     x = weights["embed"]
-    return AttentionModel(start, x @ weights["query"] * scale, x @ weights["key"], x @ weights["value"],
+    value = np.hstack([x @ weights["value"], np.ones((vocabulary, 1), np.float32)])
+    value[-1] = 0  # the last id ends texts, so nothing ever follows it
+    return AttentionModel(start, x @ weights["query"] * scale, x @ weights["key"], value,
                           x @ weights["own"], weights["push"], experts)
 
 

@@ -12,8 +12,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 # The split rule of the word-end vocabulary: contractions, letter runs, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
-ASCII_BLANKS = {9: " ", 10: " ", 11: " ", 12: " ", 13: " "}
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 WORDS_PER_CALL = 1_000
 
 
@@ -54,10 +53,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {"": b""}
-        self._learn([w for w in set().union(*words) if w not in self.cache])
-        get = self.cache.__getitem__
+        get = self._know(words)
         return [b"".join(map(get, row)) for row in words]
 
     def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,14 +62,22 @@ class WordEncoder:
         Words are cut at ASCII white space only.  One without ids of its own (a
         blank of another script) counts as ``blank_id``.
         """
-        texts = [text.translate(ASCII_BLANKS) for text in texts]
-        self.encode(texts)
-        get, blank = self.cache.__getitem__, self._bytes([self.blank_id])
-        coded = [[get(word) or blank for word in text.split(" ") if word] for text in texts]
+        for mark in "\n\t\v\f\r":
+            texts = [text.replace(mark, " ") for text in texts]
+        words = [text.split(" ") for text in texts]
+        get, blank = self._know(words), self._bytes([self.blank_id])
+        coded = [[get(word) or blank for word in row if word] for row in words]
         found = [ids for row in coded for ids in row]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), "<u4").astype(np.int64), sizes, np.array(list(map(len, coded)), np.int64)
 
+    def _know(self, words: list[list[str]]):
+        """Encode the words that are new; returns the lookup."""
+        if len(self.cache) > CACHED_WORDS:
+            self.cache = {"": b""}
+        self._learn([w for w in set().union(*words) if w not in self.cache])
+        return self.cache.__getitem__
+
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if len(w.split()) == 1 and w.isprintable()]
         for word in set(words).difference(plain):
@@ -85,9 +89,9 @@ class WordEncoder:
             ids = np.array(self.model.encode(" ".join(p for row in pieces for p in row),
                                              add_special_tokens=False).ids, "<u4")
             stops = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-            bounds = stops[np.cumsum([0, *map(len, pieces)])]
-            for word, start, stop in zip(some, bounds[:-1], bounds[1:]):
-                self.cache[word] = ids[start:stop].tobytes()
+            bounds = (4 * stops[np.cumsum([0, *map(len, pieces)])]).tolist()
+            coded = ids.tobytes()
+            self.cache.update((word, coded[start:stop]) for word, start, stop in zip(some, bounds, bounds[1:]))
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
