@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermend.session import new_run_dir
 
 # Characters of text that one vectorised step holds at a time.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
 
 def store(df: DataFrame, kind: str) -> DataFrame:

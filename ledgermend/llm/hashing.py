@@ -12,7 +12,7 @@ def powers(n: int) -> np.ndarray:
     """BASE to the powers 0..n and to their negatives, modulo 2**64."""
     global _powers
     if _powers.shape[1] <= n:
-        steps = np.empty((2, max(n + 1, 1 << 21)), np.uint64)
+        steps = np.empty((2, max(n + 1, 1 << 19)), np.uint64)
         steps[:, 0] = 1
         steps[0, 1:], steps[1, 1:] = BASE, pow(BASE, -1, 1 << 64)
         _powers = np.cumprod(steps, axis=1, dtype=np.uint64)

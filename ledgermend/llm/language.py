@@ -81,7 +81,7 @@ class LanguageModel:
             some = np.flatnonzero(sizes)
             if not len(some):
                 continue
-            sums = np.add.reduceat(self.table[grams], (ends - sizes)[some], axis=0, dtype=np.float64)
+            sums = np.add.reduceat(self.table[grams], (ends - sizes)[some], axis=0)
             chances = softmax((sums / sizes[some, None] + self.bias) / self.temperature)
             names[first + some] = np.array(self.languages, object)[chances.argmax(1)]
             scores[first + some] = chances.max(1)
