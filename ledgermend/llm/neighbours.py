@@ -134,10 +134,11 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = NEIGHBOU
     asking = asked.withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(blocks)).cast("int")).withColumn(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
 
-    def search(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        return search_shard(shard, queries, k, reach)
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        return search_shard(cell[~cell["asks"]], cell[cell["asks"]], k, reach)
 
-    found = base.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block")).applyInPandas(
+    cells = base.withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True)))
+    found = cells.groupBy("shard", "block").applyInPandas(
         search, "query_row long, query_id long, row_id long, vec_id long, score double")
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
