@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermend.llm.common import text_batches
+
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -163,5 +165,5 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             yield batch.map(lambda page: main_text(page) if page else "")
 
     kept = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    found = pages.select(*kept, extract("html").alias("text"))
+    found = text_batches(pages).select(*kept, extract("html").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -23,6 +23,21 @@ def store(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Rows that Spark hands to a Python worker at a time.
+BATCH_ROWS = 1_000
+
+
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, with the session's Arrow batches cut to ``BATCH_ROWS`` rows if they are larger.
+
+    Texts are long; the usual 10,000 rows would fill a worker's memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(name, str(BATCH_ROWS))
+    return df
+
+
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Number the rows of a table read from files.
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.common import text_chunks
+from ledgermend.llm.common import text_batches, text_chunks
 
 BUCKET_BITS = 15
 # Labelled documents that the classifier is fitted on, at most; document frequencies use all.
@@ -189,7 +189,7 @@ def train_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lan
     Document frequencies count all of ``docs``; the weights use a sample of at
     most ``sample_rows`` rows, of which every fifth only sets the temperature.
     """
-    docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    docs = text_batches(docs).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = sample_features(docs, sample_rows)
     if not sample:
         return None
@@ -226,6 +226,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             yield pd.DataFrame({"lang_pred": names, "score": scores}, index=range(len(rows)))
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    named = docs.select(*kept, predict(F.col("text")).alias("predicted_language"))
+    named = text_batches(docs).select(*kept, predict(F.col("text")).alias("predicted_language"))
     return named.select(*kept, "predicted_language.lang_pred", "predicted_language.score")
 

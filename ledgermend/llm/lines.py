@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermend.llm.common import small_side, store, text_chunks, with_row_id
+from ledgermend.llm.common import small_side, store, text_batches, text_chunks, with_row_id
 from ledgermend.llm.hashing import SpanHashes, mixed
 
 MAX_EDITS = 2
@@ -214,7 +214,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS,
     ``n_lines`` and ``n_removed`` are added (or replaced).  Blank lines stay, null
     texts stay null, and repeated rows lose their lines like any other copy.
     """
-    texts = with_row_id(docs.select("text")).select("row_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = with_row_id(text_batches(docs).select("text")).select("row_id", F.coalesce("text", F.lit("")).alias("text"))
     removed = store(repeated_lines(texts, max_edits, min_chars), "line-removed")
     judged = with_row_id(docs.select(F.struct(*docs.columns).alias("doc"))).join(removed, "row_id", "left") \
         .select("doc", without_lines("doc.text", "lines").alias("cleaned"))

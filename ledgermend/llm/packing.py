@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermend.llm.common import store, text_chunks
+from ledgermend.llm.common import store, text_batches, text_chunks
 from ledgermend.llm.tokens import read_tokenizer, word_encoder
 
 MAX_TOKENS = 4096
@@ -139,7 +139,7 @@ def tokenize_pieces(docs: DataFrame, spec: str, max_tokens: int, end_id: int) ->
                                               "task", "place"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    rows = text_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(run, PIECE_SCHEMA)
 

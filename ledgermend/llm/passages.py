@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.common import small_side, store, with_row_id
+from ledgermend.llm.common import small_side, store, text_batches, with_row_id
 from ledgermend.llm.hashing import SpanHashes, mixed
 
 LENGTH = 400
@@ -196,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     texts count as empty and texts shorter than ``length`` stay whole.  Repeated rows
     repeat each other.  ``docs`` is a table read from files; other columns are ignored.
     """
-    rows = with_row_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    rows = with_row_id(text_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
                                    F.coalesce("text", F.lit("")).alias("text")))
     spans = repeated_spans(rows, length, gram).groupBy("row_id").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))

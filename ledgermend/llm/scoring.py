@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermend.llm.attention import AttentionModel, train_attention
-from ledgermend.llm.common import store, text_chunks, with_row_id
+from ledgermend.llm.common import store, text_batches, text_chunks, with_row_id
 from ledgermend.llm.hashing import SpanHashes
 from ledgermend.llm.tokens import WordEncoder, read_tokenizer, word_encoder
 
@@ -133,7 +133,7 @@ def score_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     read from files; other columns are ignored.
     """
     spec = read_tokenizer(tokenizer_path)
-    rows = with_row_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(
+    rows = with_row_id(text_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(
         "held_out", F.lit(True)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text")))
     training = rows.where("NOT held_out")
     counts = store(count_words(training), "score-counts")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.common import store, with_row_id
+from ledgermend.llm.common import store, text_batches, with_row_id
 from ledgermend.llm.components import connected_components
 from ledgermend.llm.hashing import SpanHashes, mixed
 
@@ -190,7 +190,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
     count as empty, and all empty texts as equal; other columns are ignored.
     """
     bands, rows = band_shape(similarity, recall)
-    docs = with_row_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    docs = with_row_id(text_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
                                    F.coalesce("text", F.lit("")).alias("text")))
     sketches = store(sketch_texts(docs, words, bands, rows), "similar-sketches")
     texts = sketches.groupBy("digest").agg(F.min("row_id").alias("text_row"),

@@ -70,7 +70,7 @@ def test_exact_search_matches_brute_force(saved, monkeypatch):
     rows = [(k, [draw.gauss(0, 1 + k % 3) for _ in range(6)]) for k in range(600)]
     rows += [(k, [1.0, 2.0, 0.0, 0.0, 1.0, 0.5]) for k in range(600, 660)]
     rows += [(700, None), (720, []), (740, [0.0] * 6), (760, [1.0, None] + [0.0] * 4), (780, [float("nan")] + [1.0] * 5), (None, [1.0] * 6)]
-    table = saved(rows, "vec_id long, embedding array<double>, score int")
+    table = saved(rows, "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(table, k=5, reach=1.0, shard_rows=200).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in found) == nearest(rows, 5)
 
