@@ -64,24 +64,25 @@ def rebuild_kpi_tables(spark: SparkSession, db: Mapping[str, DataFrame], kpis: S
 ACCOUNTING_KPIS: tuple[Kpi, ...] = (
     Kpi("kpi_monthly_sales", """
         SELECT m.journal_id, trunc(m.date, 'month') AS month, m.move_type,
-               count(DISTINCT m.id) AS moves, sum(l.balance) AS balance
+               count(DISTINCT m.id) AS moves, -sum(l.balance) AS sales
         FROM account_move m JOIN (SELECT DISTINCT * FROM account_move_line) l ON l.move_id = m.id
         WHERE m.state = 'posted' AND m.move_type IN ('out_invoice', 'out_refund')
+          AND l.display_type = 'product'
         GROUP BY m.journal_id, trunc(m.date, 'month'), m.move_type""", weight=5,
         cluster_by=("month",)),
     Kpi("kpi_partner_receivables", """
-        SELECT l.partner_id, sum(l.amount_residual) AS residual, count(*) AS open_lines
-        FROM (SELECT DISTINCT * FROM account_move_line) l
-        WHERE l.amount_residual IS NOT NULL AND l.amount_residual <> 0 AND l.partner_id IS NOT NULL
-        GROUP BY l.partner_id""", weight=10, cluster_by=("partner_id",)),
+        SELECT a.company_id, l.partner_id, sum(l.amount_residual) AS residual, count(*) AS open_lines
+        FROM (SELECT DISTINCT * FROM account_move_line) l JOIN account_account a ON a.id = l.account_id
+        WHERE a.account_type = 'asset_receivable' AND l.amount_residual <> 0 AND l.partner_id IS NOT NULL
+        GROUP BY a.company_id, l.partner_id""", weight=10, cluster_by=("partner_id",)),
     Kpi("kpi_payments_by_method", """
         SELECT p.payment_method_id, p.payment_type, trunc(m.date, 'month') AS month,
                count(*) AS payments, sum(p.amount) AS amount
         FROM account_payment p JOIN account_move m ON m.id = p.move_id
         GROUP BY p.payment_method_id, p.payment_type, trunc(m.date, 'month')""", weight=5),
     Kpi("kpi_top_debtors", """
-        SELECT partner_id, residual FROM kpi_partner_receivables
-        ORDER BY residual DESC, partner_id LIMIT 20""", weight=0),
+        SELECT company_id, partner_id, residual FROM kpi_partner_receivables
+        ORDER BY residual DESC, company_id, partner_id LIMIT 20""", weight=0),
 )
 
 

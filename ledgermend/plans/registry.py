@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.operators.sizing import bounded_broadcast
-from ledgermend.session import path_exists
-from ledgermend.sources.tables import read_table, table_path
+from ledgermend.session import new_run_dir, path_exists
+from ledgermend.sources.tables import read_table, table_path, write_tables
 
 
 def ref_module(ref: Column) -> Column:
@@ -142,14 +142,16 @@ def model_table(model: str) -> str:
 def delete_by_external_ref_job(spark: SparkSession, source: str) -> DataFrame:
     """Delete the obsolete templates and their registry rows; return the registry.
 
-    The template table is trimmed too when the snapshot holds it.
+    A template table in the snapshot is trimmed too and written as a new table set.
     """
     registry = read_table(spark, source, "ir_model_data")
     name = model_table(TEMPLATE_MODEL)
     target = (spark.read.parquet(table_path(source, name))
               if path_exists(spark, table_path(source, name)) else None)
-    kept, _ = delete_by_ref(registry, reference_table(spark, OBSOLETE_TEMPLATE_REFS),
-                            TEMPLATE_MODEL, target)
+    kept, trimmed = delete_by_ref(registry, reference_table(spark, OBSOLETE_TEMPLATE_REFS),
+                                  TEMPLATE_MODEL, target)
+    if trimmed is not None:
+        write_tables({name: trimmed}, new_run_dir(spark, "external-refs"))
     return kept
 
 

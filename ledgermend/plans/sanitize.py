@@ -97,9 +97,9 @@ def prune_memberships(members: DataFrame, followers: DataFrame, partners: DataFr
     pruned = union_records(archived, internal.dropna(), distinct=True)
     chosen = channels.select(F.col(channels.columns[0]).alias("id")).dropna().distinct()
     doomed_members = members.join(chosen.withColumnRenamed("id", "channel_id"), "channel_id", "left_semi") \
-        .join(pruned.withColumnRenamed("id", "partner_id"), "partner_id", "left_semi").select("id")
+        .join(pruned.withColumnRenamed("id", "partner_id"), "partner_id", "left_semi").select("channel_id", "partner_id").distinct()
     doomed_followers = followers.filter(F.col("res_model") == channel_model) \
         .join(chosen.withColumnRenamed("id", "res_id"), "res_id", "left_semi") \
-        .join(pruned.withColumnRenamed("id", "partner_id"), "partner_id", "left_semi").select("id")
-    return (delete_matching(members, doomed_members, ["id"]),
-            delete_matching(followers, doomed_followers, ["id"]))
+        .join(pruned.withColumnRenamed("id", "partner_id"), "partner_id", "left_semi").select("res_model", "res_id", "partner_id").distinct()
+    return (delete_matching(members, doomed_members, ["channel_id", "partner_id"]),
+            delete_matching(followers, doomed_followers, ["res_model", "res_id", "partner_id"]))

@@ -165,5 +165,7 @@ def resume_migration_steps_job(spark: SparkSession, source: str, stop_after: int
     """Run the steps, stop after ``stop_after``, resume from its snapshot; report final row counts."""
     root = new_run_dir(spark, "steps")
     apply_steps(spark, read_tables(spark, source), root, last=stop_after)
-    final, _ = apply_steps(spark, read_tables(spark, source), root)
+    final, results = apply_steps(spark, read_tables(spark, source), root)
+    if len(results) < len(UPGRADE_STEPS):
+        raise RuntimeError(f"step {len(results) + 1} failed; the resumed run is not complete")
     return row_counts(final)

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.money import MONEY
-from ledgermend.operators.sets import fail_on_key_conflicts
 
 
 @dataclass(frozen=True)
@@ -43,20 +42,17 @@ DEBIT_HEADER = "Débit"
 CREDIT_HEADER = "Crédit"
 
 # Fields are ';'-separated; double-quoted fields may hold ';', and '""' is a quote.
-CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": ""}
-MAX_FIELDS = 16
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+FIELD_PATTERN = r';("[^"]*(?:""[^"]*)*"|[^;]*)'
 
 STATEMENT_COLUMNS = ("path", "line_no", "date", "description", "reference", "notes", "amount")
 
 
-def _record(line: Column) -> Column:
-    return F.from_csv(line, _FIELDS_SCHEMA, CSV_OPTIONS)
-
-
-def _record_fields(record: Column) -> Column:
-    return F.array(*[record[f"f{i}"] for i in range(MAX_FIELDS)])
+def split_fields(line: Column) -> Column:
+    """The fields of a header or data line, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), F.lit(1))
+    return F.transform(fields, lambda field: F.when(
+        field.rlike('^".*"$'), F.replace(F.regexp_extract(field, '^"(.*)"$', 1), F.lit('""'), F.lit('"')))
+        .otherwise(field))
 
 
 def _layout_value(mapping: Column, attr: str) -> Column:
@@ -68,7 +64,7 @@ def _layout_value(mapping: Column, attr: str) -> Column:
 
 
 def _field(fields: Column, position: Column) -> Column:
-    return F.when(position > 0, F.element_at(fields, position))
+    return F.when(position > 0, F.get(fields, position - 1))
 
 
 def _text(value: Column) -> Column:
@@ -110,9 +106,8 @@ def parse_statements(files: DataFrame) -> DataFrame:
     per_file = files.select("path", "mapping", lines.alias("__lines"),
                             _layout_value(mapping, "skip").alias("__skip"),
                             _layout_value(mapping, "footer").alias("__footer"))
-    # Header names are plain words, so a split on the separator reads them.
     per_file = per_file.withColumn(
-        "__header", F.split(F.element_at(F.col("__lines"), F.col("__skip") + 1), ";"))
+        "__header", split_fields(F.get(F.col("__lines"), F.col("__skip"))))
     names = (("date", DATE_HEADER), ("description", DESCRIPTION_HEADER),
              ("reference", REFERENCE_HEADER), ("notes", NOTES_HEADER),
              ("debit", DEBIT_HEADER), ("credit", CREDIT_HEADER))
@@ -128,8 +123,7 @@ def parse_statements(files: DataFrame) -> DataFrame:
         *[f"__{n}" for n, _ in names], F.posexplode("__lines").alias("__pos", "__line"))
     data = exploded.filter((F.col("__pos") > F.col("__skip"))
                            & (F.col("__pos") < F.col("__n") - F.col("__footer")))
-    data = data.withColumn("__record", _record(F.col("__line")))
-    data = data.withColumn("__fields", _record_fields(F.col("__record")))
+    data = data.withColumn("__fields", split_fields(F.col("__line")))
     texts = data.select("path", "mapping", "__pos", *[
         _field(F.col("__fields"), F.col(f"__{n}")).alias(f"__t_{n}") for n, _ in names])
     texts = texts.withColumns({
@@ -155,13 +149,10 @@ def parse_statements(files: DataFrame) -> DataFrame:
 
 
 def statement_files(import_files: DataFrame) -> DataFrame:
-    """Distinct statement uploads; a path uploaded twice counts once.
-
-    Two uploads of one path with different contents fail the job.
-    """
-    files = import_files.filter(F.col("kind") == "bank_statement") \
-        .select("path", "mapping", "content").distinct()
-    return fail_on_key_conflicts(files, ["path"], "import_file")
+    """The first upload of each statement path; later ones, changed or not, are left out."""
+    first = F.min_by(F.struct("mapping", "content"), F.struct("uploaded_at", "content"))
+    return import_files.filter(F.col("kind") == "bank_statement").groupBy("path") \
+        .agg(first.alias("file")).select("path", "file.mapping", "file.content")
 
 
 def import_bank_statements(import_files: DataFrame) -> DataFrame:

@@ -201,5 +201,9 @@ def publish_tables(spark: SparkSession, db: Mapping[str, DataFrame], target: str
     write_tables(db, folder)
     copies = {name: spark.read.parquet(table_path(folder, name)) for name in db}
     counts = row_counts(copies)
+    written = {row["table_name"]: row["row_count"] for row in row_counts(db).collect()}
+    found = {row["table_name"]: row["row_count"] for row in counts.collect()}
+    if found != written:
+        raise RuntimeError(f"version {version!r} reads back {found}, not {written}")
     write_marker(spark, folder, {"version": version, "tables": sorted(db)})
     return folder, counts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import duckdb
@@ -168,3 +169,34 @@ def test_step_range_runs_only_the_chosen_steps(spark):
     _, results = steps.apply_steps(spark, db, tempfile.mkdtemp(prefix="run-"), first=2, last=3)
     assert [(r.step_no, r.step_name) for r in results] == [(2, "normalize_account_codes"),
                                                           (3, "rekey_external_ids")]
+
+
+def test_kpi_figures(spark):
+    """Sales count product lines with the sign turned; receivables stay apart by company."""
+    from ledgermend.plans import kpi
+
+    moves = [(1, 7, "posted", "out_invoice", dt.date(2024, 1, 5)), (2, 7, "posted", "out_refund", dt.date(2024, 1, 9))]
+    items = [(1, 1, 10, 5, "product", -100, 0), (2, 1, 11, 5, "payment_term", 100, 60), (3, 2, 10, 5, "product", 30, 0),
+             (4, 2, 12, 5, "payment_term", -30, 9), (5, 2, 13, 5, "payment_term", 0, 500), (2, 1, 11, 5, "payment_term", 100, 60)]
+    accounts = [(10, 1, "income"), (11, 1, "asset_receivable"), (12, 2, "asset_receivable"), (13, 1, "liability_payable")]
+    db = {"account_move": spark.createDataFrame(moves, "id int, journal_id int, state string, move_type string, date date"),
+          "account_move_line": spark.createDataFrame(
+              items, "id int, move_id int, account_id int, partner_id int, display_type string, balance int, amount_residual int"),
+          "account_account": spark.createDataFrame(accounts, "id int, company_id int, account_type string")}
+    chosen = [k for k in kpi.ACCOUNTING_KPIS if k.name != "kpi_payments_by_method"]
+    kpi.rebuild_kpi_tables(spark, db, chosen, tempfile.mkdtemp(prefix="kpi-"))
+    sales = {r.move_type: r.sales for r in spark.table("kpi_monthly_sales").collect()}
+    assert sales == {"out_invoice": 100, "out_refund": -30}
+    assert [tuple(r) for r in spark.table("kpi_top_debtors").collect()] == [(1, 5, 60), (2, 5, 9)]
+
+
+def test_unfinished_resume_fails(spark, monkeypatch):
+    def broken(spark, tables):
+        raise ValueError("made to fail")
+
+    plan = (*steps.UPGRADE_STEPS[:1], steps.Step("broken", broken))
+    monkeypatch.setattr(steps, "UPGRADE_STEPS", plan)
+    run = steps.apply_steps
+    monkeypatch.setattr(steps, "apply_steps", lambda s, db, root, last=None: run(s, db, root, plan, last=last))
+    with pytest.raises(RuntimeError, match="step 2"):
+        steps.resume_migration_steps_job(spark, data_dir("sf0.001"), stop_after=1)

@@ -117,3 +117,20 @@ def test_stream_restart_gives_batch_result(spark):
     expected = bs.import_bank_statements(read_table(spark, src, "import_file")).collect()
     assert first_rows <= len(expected)
     assert_same_rows(final.collect(), expected)
+
+
+def test_wide_and_quoted_statements(spark):
+    """Any number of columns, quoted header names, and quotes and separators inside fields."""
+    blank = ";" * 18
+    content = f'"Date";Libellé{blank};"Débit";"Crédit"\n2024-01-02;"a ""b""; c"{blank};"1,50";\n2024-01-03'
+    files = spark.createDataFrame([("wide", "bank_b", content)], "path string, mapping string, content string")
+    rows = bs.parse_statements(files).orderBy("line_no").collect()
+    assert [(r.description, r.amount) for r in rows] == [('a "b"; c', Decimal("-1.5000")), (None, Decimal("0.0000"))]
+
+
+def test_first_upload_of_a_path_counts(spark):
+    head = "Date;Libellé;Catégorie;Débit;Crédit\n2024-01-02;x;;;"
+    rows = [("p", "bank_statement", "bank_b", f"{head}{n}", dt.datetime(2024, 1, n)) for n in (3, 2, 5)]
+    uploads = spark.createDataFrame(
+        rows, "path string, kind string, mapping string, content string, uploaded_at timestamp")
+    assert [r.amount for r in bs.import_bank_statements(uploads).collect()] == [Decimal("2.0000")]
