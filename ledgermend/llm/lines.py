@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,45 +23,45 @@ from ledgermend.llm.hashing import SpanHashes, mixed
 MAX_EDITS = 2
 # Shorter lines match only when equal: few edits turn one short phrase into another.
 MIN_CHARS = 30
+# Lines that a task remembers, so as to sign common ones once.
+SEEN_LINES = 200_000
 
 
-def line_digest(line: str) -> bytes:
-    return hashlib.md5(line.encode("utf-8", "surrogatepass")).digest()
-
-
-def line_id(digest: bytes) -> int:
-    return int.from_bytes(digest[:8], "little", signed=True)
+def line_digests(lines: list[str]) -> np.ndarray:
+    """Per line the two halves of its 128-bit digest."""
+    digests = b"".join(hashlib.md5(line.encode("utf-8", "surrogatepass")).digest() for line in lines)
+    return np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
 def digest_lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs (row_id, text)`` that is not blank, by a digest of its trimmed text."""
+    """The different lines of each of ``docs (row_id, text)`` that are not blank, where they stand first."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row_id, text in zip(batch["row_id"], batch["text"]):
-                for at, line in enumerate(text.split("\n")):
-                    if line := line.strip():
-                        digest = line_digest(line)
-                        rows.append((row_id, at, digest, line_id(digest)))
-            yield pd.DataFrame(rows, columns=["row_id", "line", "digest", "id"])
-
-    return docs.select("row_id", "text").mapInPandas(run, "row_id long, line int, digest binary, id long")
-
-
-def segment_signatures(starts: np.ndarray, sizes: np.ndarray, hashes: SpanHashes,
-                       max_edits: int) -> Iterator[np.ndarray]:
-    """Per segment, one signature of each line: place in the partition, line length and content."""
-    for k in range(max_edits + 1):
-        low, high = k * sizes // (max_edits + 1), (k + 1) * sizes // (max_edits + 1)
-        yield sign(hashes(starts + low, starts + high), k, sizes)
+            texts, rows = batch["text"].tolist(), batch["row_id"].to_numpy()
+            for start, end in text_chunks(texts):
+                lines, places, sizes = [], [], []
+                for text in texts[start:end]:
+                    firsts: dict[str, int] = {}
+                    for at, line in enumerate(text.split("\n")):
+                        firsts.setdefault(line.strip(), at)
+                    firsts.pop("", None)
+                    lines += firsts.keys()
+                    places += firsts.values()
+                    sizes.append(len(firsts))
+                digests = line_digests(lines)
+                yield pd.DataFrame({"row_id": np.repeat(rows[start:end], sizes), "line": np.array(places, np.int32),
+                                    "id": digests[:, 0], "rest": digests[:, 1]})
+
+    return docs.select("row_id", "text").mapInPandas(run, "row_id long, line int, id long, rest long")
 
 
 def substring_signatures(starts: np.ndarray, sizes: np.ndarray, hashes: SpanHashes,
-                         max_edits: int) -> Iterator[np.ndarray]:
+                         max_edits: int) -> Iterator[tuple[bool, np.ndarray]]:
     """Signatures of the substrings that may equal a segment of a line as long or up to ``max_edits`` shorter.
 
     Segment ``k`` has at most ``k`` edits before it, or the remaining segments
-    would have to match elsewhere, which bounds its shift from both ends.
+    would have to match elsewhere, which bounds its shift from both ends.  Each
+    comes with whether it is the line's own segment.
     """
     for shorter in range(max_edits + 1):
         other = sizes - shorter
@@ -72,34 +72,80 @@ def substring_signatures(starts: np.ndarray, sizes: np.ndarray, hashes: SpanHash
                 start, end = low + shift, high + shift
                 fits = (start >= 0) & (end <= sizes)
                 found = hashes(starts + np.where(fits, start, 0), starts + np.where(fits, end, 0))
-                yield np.where(fits, sign(found, k, other), np.uint64(0))
+                yield shorter == shift == 0, np.where(fits, sign(found, k, other), np.uint64(0))
 
 
 def sign(hashes: np.ndarray, segment: int, sizes: np.ndarray) -> np.ndarray:
     return mixed(hashes ^ mixed(sizes.astype(np.uint64) * np.uint64(64) + np.uint64(segment)))
 
 
-def signatures(docs: DataFrame, kind, max_edits: int, min_chars: int) -> DataFrame:
-    """``(signature, id)`` of every line long enough, each line once."""
+def signatures(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``(signature, id, segment)`` of every line long enough; common lines may come more than once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             texts = batch["text"].tolist()
             for first, last in text_chunks(texts):
                 lines = {line.strip() for text in texts[first:last] for line in text.split("\n")}
                 lines = [line for line in lines if len(line) >= min_chars]
-                if not lines:
+                ids = line_digests(lines)[:, 0]
+                new = [at for at, one in enumerate(ids.tolist()) if one not in seen]
+                if not new:
                     continue
+                lines, ids = [lines[at] for at in new], ids[new]
+                if len(seen) > SEEN_LINES:
+                    seen.clear()
+                seen.update(ids.tolist())
                 sizes = np.array([len(line) for line in lines])
                 starts = np.cumsum(sizes) - sizes
                 codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
-                ids = np.array([line_id(line_digest(line)) for line in lines])
-                for found in kind(starts, sizes, SpanHashes(codes), max_edits):
+                for segment, found in substring_signatures(starts, sizes, SpanHashes(codes), max_edits):
                     some = found != 0
-                    yield pd.DataFrame({"signature": found[some].view(np.int64), "id": ids[some]})
+                    yield pd.DataFrame({"signature": found[some].view(np.int64), "id": ids[some], "segment": segment})
+
+    return docs.select("text").mapInPandas(run, "signature long, id long, segment boolean")
+
+
+def shared_signatures(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The ``signatures`` that different lines share, at least one of them as its own segment."""
+    # Both reads of the signatures use one shuffle.
+    rows = signatures(docs, max_edits, min_chars).repartition("signature")
+    shared = rows.groupBy("signature").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.max("segment").alias("any")) \
+        .where("low != high AND any").select("signature")
+    return rows.join(shared.hint("shuffle_hash"), "signature").distinct()
+
+
+def letter_counts(line: str) -> int:
+    """How many characters of each of eight classes ``line`` has, modulo 256, a byte for each."""
+    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4")
+    return int(np.bincount(codes % 8, minlength=8).astype(np.uint8).view("<i8")[0])
 
-    made = docs.select("text").mapInPandas(run, "signature long, id long")
-    # One shuffle serves both the removal of copies and the join on the signature.
-    return made.repartition("signature").distinct()
+
+def counts_differ(a: Column, b: Column) -> Column:
+    """By how much two ``letter_counts`` differ at least; one edit changes them by two at most."""
+    first, second = ([F.shiftright(c, 8 * k).bitwiseAND(F.lit(255)) for k in range(8)] for c in (a, b))
+    apart = [F.abs(one - other) for one, other in zip(first, second)]
+    return sum((F.least(one, 256 - one) for one in apart[1:]), F.least(apart[0], 256 - apart[0]))
+
+
+def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of the lines ``wanted (id, rest, row_id, line)``, with their ``letter_counts``."""
+    held = store(wanted.groupBy("row_id").agg(F.collect_list(F.struct("id", "rest", "line")).alias("found")),
+                 "line-holders")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = []
+            for row_id, text, found in zip(batch["row_id"], batch["text"], batch["found"]):
+                lines = text.split("\n")
+                for one in found:
+                    line = lines[one["line"]].strip()
+                    made.append((one["id"], one["rest"], row_id, one["line"], line, letter_counts(line)))
+            yield pd.DataFrame(made, columns=["id", "rest", "row_id", "line", "text", "counts"])
+
+    return docs.join(small_side(held), "row_id").select("row_id", "text", "found").mapInPandas(
+        run, "id long, rest long, row_id long, line int, text string, counts long")
 
 
 def edits_within(firsts: list[str], seconds: list[str], max_edits: int) -> np.ndarray:
@@ -146,61 +192,68 @@ def edits_within(firsts: list[str], seconds: list[str], max_edits: int) -> np.nd
 
 
 def close_pairs(pairs: DataFrame, max_edits: int) -> DataFrame:
-    """Of ``pairs (a, b, text_a, text_b)`` those within ``max_edits`` edits, as ``(a, b)``."""
+    """The later lines ``(id, rest)`` of those ``pairs`` of texts that are within ``max_edits`` edits."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.sort_values("text_a", key=lambda texts: texts.str.len())
-            firsts, seconds = batch["text_a"].tolist(), batch["text_b"].tolist()
-            near = [edits_within(firsts[i:j], seconds[i:j], max_edits)
-                    for i, j in text_chunks(firsts)]
-            yield batch.loc[np.concatenate(near), ["a", "b"]] if near else batch[["a", "b"]]
-
-    return pairs.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
+            batch = batch.sort_values("text", key=lambda texts: texts.str.len())
+            firsts, seconds = batch["earlier_text"].tolist(), batch["text"].tolist()
+            near = [edits_within(firsts[i:j], seconds[i:j], max_edits) for i, j in text_chunks(seconds)]
+            yield batch.loc[np.concatenate(near), ["id", "rest"]] if near else batch[["id", "rest"]]
+
+    return pairs.select("id", "rest", "text", "earlier_text").mapInPandas(run, "id long, rest long").distinct()
+
+
+def nearly_repeated(docs: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``(id, rest)`` of the lines within ``max_edits`` edits of one that stands earlier."""
+    shared = store(shared_signatures(docs, max_edits, min_chars), "line-signatures")
+    wanted = firsts.join(shared.select("id").distinct(), "id", "left_semi")
+    texts = store(line_texts(docs, wanted), "line-texts")
+    placed = shared.join(texts.select("id", "rest", "row_id", "line", "counts"), "id")
+    earlier = placed.select("signature", *(F.col(c).alias(f"earlier_{c}") for c in placed.columns if c != "signature"))
+    # Lines that share a segment but differ in their letters end here, not in the comparison.
+    pairs = placed.join(earlier, "signature").where(
+        (F.struct("earlier_row_id", "earlier_line") < F.struct("row_id", "line"))
+        & (F.col("segment") | F.col("earlier_segment"))
+        & (counts_differ(F.col("counts"), F.col("earlier_counts")) <= 2 * max_edits)) \
+        .select("id", "rest", "earlier_id", "earlier_rest").distinct()
+    other = texts.select(*(F.col(c).alias(f"earlier_{c}") for c in ("id", "rest", "text")))
+    return close_pairs(pairs.join(texts.select("id", "rest", "text"), ["id", "rest"])
+                       .join(other, ["earlier_id", "earlier_rest"]), max_edits)
 
 
 def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """``(row_id, lines)``: the line numbers to remove from each text."""
+    """``(row_id, lines)``: where in each text the lines stand that an earlier text or line repeats.
+
+    Copies within one text are not listed.
+    """
     lines = store(digest_lines(docs), "line-digests")
-    firsts = store(lines.groupBy("digest").agg(
-        F.min(F.struct("row_id", "line")).alias("first"), F.first("id").alias("id")), "line-firsts")
-    segments = signatures(docs, segment_signatures, max_edits, min_chars)
-    probes = signatures(docs, substring_signatures, max_edits, min_chars)
-    pairs = store(segments.withColumnRenamed("id", "a").join(
-        probes.withColumnRenamed("id", "b"), "signature").where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = store(firsts.join(ids, "id", "left_semi").select("id", "digest", "first.row_id", "first.line"),
-                   "line-candidates")
-    held = wanted.groupBy("row_id").agg(F.collect_list(F.struct("line", "id", "digest")).alias("found"))
-    texts = store(docs.join(small_side(store(held, "line-holders")), "row_id").select(
-        "row_id", F.split("text", "\n").alias("all"), F.explode("found").alias("one")).select(
-        F.col("one.id").alias("id"), F.struct("row_id", "one.line").alias("at"), "one.digest",
-        F.element_at("all", F.col("one.line") + 1).alias("text")), "line-texts")
-    first, second = ([F.col(c).alias(f"{c}_{side}") for c in ("id", "text")] for side in "ab")
-    compared = (pairs.join(texts.select(*first), F.col("a") == F.col("id_a"))
-                .join(texts.select(*second), F.col("b") == F.col("id_b")))
-    near = store(close_pairs(compared, max_edits), "line-near")
-    places = texts.select("id", "at", "digest")
-    later = (near.join(places.select(F.col("id").alias("a"), F.col("at").alias("at_a"),
-                                     F.col("digest").alias("digest_a")), "a")
-             .join(places.select(F.col("id").alias("b"), F.col("at").alias("at_b"),
-                                 F.col("digest").alias("digest_b")), "b")
-             .select(F.when(F.col("at_a") < F.col("at_b"), F.col("digest_b"))
-                     .otherwise(F.col("digest_a")).alias("digest")).distinct()
-             .withColumn("near", F.lit(True)))
-    judged = lines.join(firsts.join(later, "digest", "left").select("digest", "first", "near"), "digest")
-    return judged.where(F.col("near").isNotNull() | (F.struct("row_id", "line") != F.col("first"))) \
+    firsts = store(lines.groupBy("id", "rest").agg(
+        F.min_by("line", "row_id").alias("line"), F.min("row_id").alias("row_id"),
+        F.count(F.lit(1)).alias("n")), "line-firsts")
+    near = store(nearly_repeated(docs, firsts.drop("n"), max_edits, min_chars), "line-near")
+    judged = store(firsts.join(near.withColumn("near", F.lit(True)), ["id", "rest"], "left")
+                   .where("n > 1 OR near").select("id", "rest", F.col("row_id").alias("first_row"), "near"),
+                   "line-judged")
+    return lines.join(small_side(judged), ["id", "rest"]).where("near OR row_id != first_row") \
         .groupBy("row_id").agg(F.collect_list("line").alias("lines"))
 
 
 @F.pandas_udf(StructType().add("text", "string").add("n_lines", "integer").add("n_removed", "integer"))
 def without_lines(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+    """Each text without the lines numbered in ``removed`` and without its own repeated lines."""
     out = []
     for text, gone in zip(texts, removed):
-        lines = text.split("\n") if text is not None else []
-        gone = frozenset(gone) if gone is not None else frozenset()
-        kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
-        out.append((text if text is None else kept, len(lines), len(gone)))
+        if text is None:
+            out.append((None, 0, 0))
+            continue
+        lines, kept = text.split("\n"), []
+        gone, seen = frozenset(gone) if gone is not None else frozenset(), set()
+        for at, line in enumerate(lines):
+            bare = line.strip()
+            if not bare or (at not in gone and bare not in seen):
+                kept.append(line)
+            seen.add(bare)
+        out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
     return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
 
@@ -216,7 +269,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS,
     """
     texts = with_row_id(text_batches(docs).select("text")).select("row_id", F.coalesce("text", F.lit("")).alias("text"))
     removed = store(repeated_lines(texts, max_edits, min_chars), "line-removed")
-    judged = with_row_id(docs.select(F.struct(*docs.columns).alias("doc"))).join(removed, "row_id", "left") \
+    judged = with_row_id(docs.select(F.struct(*docs.columns).alias("doc"))).join(
+        removed.hint("shuffle_hash"), "row_id", "left") \
         .select("doc", without_lines("doc.text", "lines").alias("cleaned"))
     kept = [F.col("cleaned.text").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c)
             for c in docs.columns if c not in ("n_lines", "n_removed")]

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgermend.llm import attention, language, leakage, lines, packing, passages, scoring, similar
@@ -153,6 +154,25 @@ def test_repeated_lines_match_brute_force(saved):
     assert gone and Counter(r["text"] for r in found.collect()) == Counter(wanted)
 
 
+def test_long_lines_with_an_edit_are_found(saved):
+    draw = random.Random(3)
+    line = words(draw, 900)
+    docs = saved([(1, line), (2, line[:700] + "y" + line[700:]), (3, line[:90] + "yyy" + line[90:])], "doc_id long, text string")
+    assert sorted(r["n_removed"] for r in lines.remove_repeated_lines(docs).collect()) == [0, 0, 1]
+
+
+def test_letter_counts_never_pass_the_edits(spark):
+    draw = random.Random(4)
+    pairs = []
+    for _ in range(200):
+        line = "".join(draw.choice("abcdefgh é") for _ in range(draw.choice([40, 900, 3000])))
+        at = draw.randrange(len(line))
+        pairs.append((line, line[:at] + draw.choice(["", "z", "zq"]) + line[at + draw.randrange(2):]))
+    counted = spark.createDataFrame([(lines.letter_counts(a), lines.letter_counts(b)) for a, b in pairs], "a long, b long")
+    apart = [r[0] for r in counted.select(lines.counts_differ(F.col("a"), F.col("b"))).collect()]
+    assert max(apart) <= 4 and any(apart)
+
+
 def test_repeated_passages_match_brute_force(saved, texts):
     length = 400
     data = [(text or "").encode() for _, text, *_ in texts]
