@@ -36,14 +36,14 @@ class WordEncoder:
     """
 
     def __init__(self, spec: str):
-        self.whole = Tokenizer.from_str(spec)
+        # One tokenizer with two ways to prepare text: vocabularies are large.
         self.model = Tokenizer.from_str(spec)
-        self.model.normalizer = normalizers.Sequence([])
-        self.model.pre_tokenizer = pre_tokenizers.Sequence([
+        self.whole = self.model.normalizer, self.model.pre_tokenizer
+        self.cut = normalizers.Sequence([]), pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "removed"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
         ])
-        vocabulary = self.whole.get_vocab()
+        vocabulary = self.model.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.blank_id, self.end_id = vocabulary["<|startoftext|>"], vocabulary["<|endoftext|>"]
         self.ends = np.zeros(self.size, bool)
@@ -80,11 +80,13 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if len(w.split()) == 1 and w.isprintable()]
+        self.model.normalizer, self.model.pre_tokenizer = self.whole
         for word in set(words).difference(plain):
-            self.cache[word] = self._bytes(self.whole.encode(word, add_special_tokens=False).ids)
+            self.cache[word] = self._bytes(self.model.encode(word, add_special_tokens=False).ids)
+        self.model.normalizer, self.model.pre_tokenizer = self.cut
         for at in range(0, len(plain), WORDS_PER_CALL):
             some = plain[at:at + WORDS_PER_CALL]
-            normal = self.whole.normalizer.normalize_str(" ".join(some)).split(" ")
+            normal = self.whole[0].normalize_str(" ".join(some)).split(" ")
             pieces = [PIECES.findall(word) for word in normal]
             ids = np.array(self.model.encode(" ".join(p for row in pieces for p in row),
                                              add_special_tokens=False).ids, "<u4")
