@@ -4,6 +4,9 @@ Attention over the tokens before decides how to mix a set of token
 distributions.  The mix sums to one over the whole vocabulary without a softmax
 over it, so scoring costs the same for any vocabulary.  The distributions are
 fitted by expectation maximisation and the attention by gradient ascent.
+
+A fit starts on a few texts.  ``Fit.learn`` then goes on from there over any share
+of a corpus, and ``Fit.merged`` joins what was learned from all the shares.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ BLOCK = 16
 SIZE = 16
 EXPERTS = 32
 STEP_BLOCKS = 512
+RATE = 0.01
 # Which of a block's places and those before it each place sees.
 SEEN = (np.arange(2 * BLOCK)[None] <= np.arange(BLOCK)[:, None] + BLOCK).astype(np.float32)
 
@@ -86,75 +90,125 @@ class AttentionModel:
         return np.log10(chances.ravel()[place])
 
 
-def train_attention(ids: np.ndarray, sizes: np.ndarray, vocabulary: int, start: int, epochs: int = 5,
-                    batch: int = 256, rate: float = 0.01) -> AttentionModel:
-    """Fit the model to texts laid end to end; ``vocabulary`` bounds the ids."""
-    draw = np.random.default_rng(0)
+class Fit:
+    """A model in training: the attention's weights and the distributions they mix."""
+
+    def __init__(self, weights: dict[str, np.ndarray], experts: np.ndarray, start: int):
+        self.weights = {name: w.copy() for name, w in weights.items()}
+        self.experts, self.start, self.step = experts, start, 0
+        self.moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in weights.items()}
+        # How often each distribution is held to have made each token.
+        self.gathered = np.zeros_like(experts)
+
+    def learn(self, ids: np.ndarray, sizes: np.ndarray, batch: int = 1024) -> None:
+        """One pass over texts laid end to end, in a mixed order, with the distributions as they are."""
+        inputs, targets, rows = lay_targets(ids, sizes, self.start)
+        order = np.random.default_rng(0).permutation(rows)
+        for at in range(0, len(order), batch):
+            self.climb(inputs, targets, order[at:at + batch])
+
+    def climb(self, inputs: np.ndarray, targets: np.ndarray, some: np.ndarray) -> None:
+        """One gradient step on the blocks ``some``, whose expected counts are gathered."""
+        weights, scale = self.weights, np.float32(SIZE ** -0.5)
+        seen = np.concatenate([inputs[some - 1], inputs[some]], 1)
+        wanted = targets[some]
+        x = weights["embed"][seen]
+        here = x[:, BLOCK:]
+        q, k, v = here @ weights["query"], x @ weights["key"], x @ weights["value"]
+        scores = q @ k.transpose(0, 2, 1) * scale
+        scores[:, SEEN == 0] = -1e9
+        scores += np.where(seen < 0, np.float32(-1e9), np.float32(0))[:, None]
+        heed = softmax(scores)
+        context = heed @ v
+        mix = softmax(here @ weights["own"] + context @ weights["push"])
+        blame = mix * self.experts[wanted]
+        blame /= blame.sum(-1, keepdims=True)
+        real = wanted >= 0
+        add_rows(self.gathered, wanted[real], blame[real])
+        slope = (blame - mix) * real[..., None] / np.float32(real.sum())
+        to_context = slope @ weights["push"].T
+        to_heed = to_context @ v.transpose(0, 2, 1)
+        to_scores = heed * (to_heed - (heed * to_heed).sum(-1, keepdims=True)) * scale
+        to_q, to_k = to_scores @ k, to_scores.transpose(0, 2, 1) @ q
+        to_v = heed.transpose(0, 2, 1) @ to_context
+        to_x = to_k @ weights["key"].T + to_v @ weights["value"].T
+        to_x[:, BLOCK:] += to_q @ weights["query"].T + slope @ weights["own"].T
+        embed = np.zeros_like(weights["embed"])
+        add_rows(embed, seen[seen >= 0], to_x[seen >= 0])
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        slopes = {"embed": embed, "query": flat(here).T @ flat(to_q), "key": flat(x).T @ flat(to_k),
+                  "value": flat(x).T @ flat(to_v), "own": flat(here).T @ flat(slope),
+                  "push": flat(context).T @ flat(slope)}
+        self.step += 1
+        for name, slope in slopes.items():
+            first, second = self.moments[name]
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope * slope - second)
+            weights[name] += RATE * (first / (1 - 0.9 ** self.step)) / (
+                np.sqrt(second / (1 - 0.99 ** self.step)) + 1e-8)
+
+    def sums(self, tokens: int) -> np.ndarray:
+        """What was learned from ``tokens`` tokens, as one row of numbers that may be added to others."""
+        return np.concatenate([[tokens], self.gathered.ravel(), *(w.ravel() * float(tokens) for w in self.weights.values())])
+
+    def merged(self, sums: np.ndarray) -> Fit:
+        """The fit that added ``sums`` of its continuations give: mean weights, and distributions from all counts."""
+        tokens, at = sums[0], 1 + self.experts.size
+        counts = sums[1:at].reshape(self.experts.shape)
+        weights = {}
+        for name, w in self.weights.items():
+            weights[name] = (sums[at:at + w.size] / tokens).reshape(w.shape).astype(np.float32)
+            at += w.size
+        return Fit(weights, renewed(counts, smoothed(counts.sum(1))), self.start)
+
+    def model(self) -> AttentionModel:
+        weights, x = self.weights, self.weights["embed"]
+        value = np.hstack([x @ weights["value"], np.ones((len(x), 1), np.float32)])
+        value[-1] = 0  # the last id ends texts, so nothing ever follows it
+        return AttentionModel(self.start, x @ weights["query"] * np.float32(SIZE ** -0.5), x @ weights["key"], value,
+                              x @ weights["own"], weights["push"], self.experts)
+
+
+def lay_targets(ids: np.ndarray, sizes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts in blocks to learn from: (inputs, the token after each or -1, the scored blocks)."""
     inputs, place, scored = lay_blocks(ids, sizes, start)
     targets = np.full(inputs.size, -1)
     targets[place] = ids
-    targets = targets.reshape(inputs.shape)
-    rows = np.flatnonzero(scored)
+    return inputs, targets.reshape(inputs.shape), np.flatnonzero(scored)
+
+
+def smoothed(counts: np.ndarray) -> np.ndarray:
+    """Each token's share of all tokens, none of them zero."""
+    return (counts + 0.05) / (counts.sum() + 0.05 * len(counts))
+
+
+def renewed(gathered: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """The distributions that the expected counts give."""
+    fresh = gathered + 5 * plain[:, None]
+    return (fresh / fresh.sum(0)).astype(np.float32)
+
+
+def start_fit(ids: np.ndarray, sizes: np.ndarray, vocabulary: int, start: int, epochs: int = 5,
+              batch: int = 256) -> Fit:
+    """Fit a new model to texts laid end to end; ``vocabulary`` bounds the ids."""
+    draw = np.random.default_rng(0)
+    inputs, targets, rows = lay_targets(ids, sizes, start)
     weights = {"embed": draw.normal(0, 0.3, (vocabulary, SIZE))}
     weights |= {name: draw.normal(0, 0.3, (SIZE, SIZE)) for name in ("query", "key", "value")}
     weights |= {name: draw.normal(0, 0.3, (SIZE, EXPERTS)) for name in ("own", "push")}
-    weights = {name: w.astype(np.float32) for name, w in weights.items()}
-    moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in weights.items()}
-    plain = (np.bincount(ids, minlength=vocabulary) + 0.05) / (len(ids) + 0.05 * vocabulary)
+    plain = smoothed(np.bincount(ids, minlength=vocabulary))
     experts = plain[:, None] * np.exp(draw.normal(0, 0.7, (vocabulary, EXPERTS)))
-    experts = (experts / experts.sum(0)).astype(np.float32)
-    hidden = SEEN == 0
-    scale, step = np.float32(SIZE ** -0.5), 0
+    fit = Fit({name: w.astype(np.float32) for name, w in weights.items()},
+              (experts / experts.sum(0)).astype(np.float32), start)
     for _ in range(epochs):
         order = draw.permutation(rows)
-        gathered = np.zeros((vocabulary, EXPERTS), np.float32)
+        fit.gathered[:] = 0
         for number, at in enumerate(range(0, len(order), batch)):
-            some = order[at:at + batch]
-            seen = np.concatenate([inputs[some - 1], inputs[some]], 1)
-            wanted = targets[some]
-            x = weights["embed"][seen]
-            here = x[:, BLOCK:]
-            q, k, v = here @ weights["query"], x @ weights["key"], x @ weights["value"]
-            scores = q @ k.transpose(0, 2, 1) * scale
-            scores[:, hidden] = -1e9
-            scores += np.where(seen < 0, np.float32(-1e9), np.float32(0))[:, None]
-            heed = softmax(scores)
-            context = heed @ v
-            mix = softmax(here @ weights["own"] + context @ weights["push"])
-            blame = mix * experts[wanted]
-            blame /= blame.sum(-1, keepdims=True)
-            real = wanted >= 0
-            add_rows(gathered, wanted[real], blame[real])
-            slope = (blame - mix) * real[..., None] / np.float32(real.sum())
-            to_context = slope @ weights["push"].T
-            to_heed = to_context @ v.transpose(0, 2, 1)
-            to_scores = heed * (to_heed - (heed * to_heed).sum(-1, keepdims=True)) * scale
-            to_q, to_k = to_scores @ k, to_scores.transpose(0, 2, 1) @ q
-            to_v = heed.transpose(0, 2, 1) @ to_context
-            to_x = to_k @ weights["key"].T + to_v @ weights["value"].T
-            to_x[:, BLOCK:] += to_q @ weights["query"].T + slope @ weights["own"].T
-            embed = np.zeros_like(weights["embed"])
-            add_rows(embed, seen[seen >= 0], to_x[seen >= 0])
-            flat = lambda a: a.reshape(-1, a.shape[-1])
-            slopes = {"embed": embed, "query": flat(here).T @ flat(to_q), "key": flat(x).T @ flat(to_k),
-                      "value": flat(x).T @ flat(to_v), "own": flat(here).T @ flat(slope),
-                      "push": flat(context).T @ flat(slope)}
-            step += 1
-            for name, slope in slopes.items():
-                first, second = moments[name]
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope * slope - second)
-                weights[name] += rate * (first / (1 - 0.9 ** step)) / (
-                    np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+            fit.climb(inputs, targets, order[at:at + batch])
             if number % 40 == 39 or at + batch >= len(order):
-                fresh = gathered + 5 * plain[:, None]
-                experts = (fresh / fresh.sum(0)).astype(np.float32)
-                gathered *= 0.7
-    x = weights["embed"]
-    value = np.hstack([x @ weights["value"], np.ones((vocabulary, 1), np.float32)])
-    value[-1] = 0  # the last id ends texts, so nothing ever follows it
-    return AttentionModel(start, x @ weights["query"] * scale, x @ weights["key"], value,
-                          x @ weights["own"], weights["push"], experts)
+                fit.experts = renewed(fit.gathered, plain)
+                fit.gathered *= 0.7
+    return fit
 
 
 def add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:

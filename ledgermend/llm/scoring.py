@@ -2,8 +2,9 @@
 
 A word's probability is a weighted mean of three: the product over its subwords
 of a causal self-attention model, its share of all training words (for the most
-common ones), and its share of the words before it in the text.  Word counts cover the whole training corpus; the
-attention model is fitted to a bounded sample of it.
+common ones), and its share of the words before it in the text.  Word counts and
+the attention model cover the whole training corpus: the model starts on a few
+excerpts and then learns from every text in full.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.attention import AttentionModel, train_attention
+from ledgermend.llm.attention import AttentionModel, Fit, start_fit
 from ledgermend.llm.common import store, text_batches, text_chunks, with_row_id
 from ledgermend.llm.hashing import SpanHashes
 from ledgermend.llm.tokens import WordEncoder, read_tokenizer, word_encoder
 
-# Excerpts, of at most so many characters each, that the attention model is fitted to.
+# Excerpts, of at most so many characters each, that the attention model starts on.
 SAMPLE_TEXTS = 1_500
 SAMPLE_CHARS = 3_000
 # The most common words, sent to every task with their counts, at most.
@@ -99,8 +100,8 @@ def common_words(counts: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndar
     return 2 ** power, rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
-def learn_attention(docs: DataFrame, texts: int, encoder: WordEncoder) -> AttentionModel | None:
-    """Fit the attention model to excerpts of at most SAMPLE_TEXTS of ``texts`` training texts."""
+def start_attention(docs: DataFrame, texts: int, encoder: WordEncoder) -> Fit | None:
+    """A first fit to excerpts of at most SAMPLE_TEXTS of ``texts`` training texts."""
     draw = F.xxhash64("text", "doc_id")
     start = F.pmod(draw, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     some = (docs.where((F.pmod(draw, F.lit(1_000_003)) < 1_000_003.0 * SAMPLE_TEXTS / max(texts, 1)) & (F.col("text") != ""))
@@ -108,9 +109,37 @@ def learn_attention(docs: DataFrame, texts: int, encoder: WordEncoder) -> Attent
             .orderBy("draw").limit(SAMPLE_TEXTS).collect())
     if not some:
         return None
-    ids, sizes, words = encoder.encode_words([row["text"] for row in some])
-    ids, sizes, _ = with_ends(ids, sizes, words, encoder.end_id)
-    return train_attention(ids, sizes, encoder.size, encoder.blank_id)
+    ids, sizes = closed_texts(encoder, [row["text"] for row in some])
+    return start_fit(ids, sizes, encoder.size, encoder.blank_id)
+
+
+def learn_attention(docs: DataFrame, texts: int, spec: str) -> AttentionModel | None:
+    """Fit the attention model to all of ``docs``, whole texts, each task going on from the same first fit."""
+    first_fit = start_attention(docs, texts, word_encoder(spec))
+    if not first_fit:
+        return None
+    weights, experts, start = first_fit.weights, first_fit.experts, first_fit.start
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, fit, tokens = word_encoder(spec), Fit(weights, experts, start), 0
+        for batch in batches:
+            some = batch["text"].tolist()
+            for first, last in text_chunks(some):
+                ids, sizes = closed_texts(encoder, some[first:last])
+                fit.learn(ids, sizes)
+                tokens += len(ids)
+        if tokens:
+            yield pd.DataFrame({"sums": [fit.sums(tokens).astype("<f4").tobytes()]})
+
+    learned = docs.select("text").mapInPandas(run, "sums binary").rdd
+    return first_fit.merged(learned.map(lambda row: np.frombuffer(row["sums"], "<f4").astype(np.float64))
+                            .treeReduce(np.add)).model()
+
+
+def closed_texts(encoder: WordEncoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``texts``, each closed by the end mark, and how many each text has."""
+    ids, sizes, words = encoder.encode_words(texts)
+    return with_ends(ids, sizes, words, encoder.end_id)[:2]
 
 
 def with_ends(ids: np.ndarray, word_sizes: np.ndarray, words: np.ndarray,
@@ -142,7 +171,7 @@ def score_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     train_tokens, distinct = totals[1] + texts, totals[0] + (texts > 0)
     per_token = float(np.log10(train_tokens + distinct + 1))
     least, common, times = common_words(counts, COMMON_WORDS)
-    model = learn_attention(training, texts, word_encoder(spec))
+    model = learn_attention(training, texts, spec)
 
     def judge(encoder: WordEncoder, some: list[str]) -> Iterator[tuple]:
         hashes = word_hashes(some)

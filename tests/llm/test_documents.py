@@ -233,12 +233,25 @@ def test_base_scores_and_order_of_texts(saved, texts):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_attention_learns_from_whole_texts(saved, monkeypatch):
+    # A start on a few short excerpts, and next to no weight on word counts.
+    monkeypatch.setattr(scoring, "SAMPLE_TEXTS", 4)
+    monkeypatch.setattr(scoring, "SAMPLE_CHARS", 20)
+    monkeypatch.setattr(scoring, "WEIGHTS", (1e-12, 1.0, 1e-12))
+    draw = random.Random(6)
+    pool = "river stone garden window market bridge winter candle forest silver".split()
+    rows = [(k, " ".join(draw.choices(pool, k=200)), k % 10 == 0) for k in range(60)]
+    found = scoring.score_texts(saved(rows, "doc_id long, text string, held_out boolean")).where("held_out").collect()
+    # Ten equally likely words: about -1 each.
+    assert all(r["score"] / r["n_tokens"] > -1.2 for r in found)
+
+
 def test_attention_scores_sum_to_one():
     draw = np.random.default_rng(3)
     ids = draw.integers(2, 39, 3_000)
     sizes = np.full(30, 100)
     ids[99::100] = 39
-    model = attention.train_attention(ids, sizes, 40, 1, epochs=1)
+    model = attention.start_fit(ids, sizes, 40, 1, epochs=1).model()
     before = ids[:20]
     total = sum(10 ** model.log10(np.append(before, last), np.array([21]))[-1] for last in range(40))
     assert total == pytest.approx(1, abs=1e-3)
