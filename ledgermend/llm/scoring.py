@@ -1,10 +1,10 @@
 """How probable texts are under a language model learned from the corpus.
 
 A word's probability is a weighted mean of three: the product over its subwords
-of a causal self-attention model, its share of all training words (for the most
-common ones), and its share of the words before it in the text.  Word counts and
-the attention model cover the whole training corpus: the model starts on a few
-excerpts and then learns from every text in full.
+of a causal self-attention model, its share of all training words, and its share
+of the words before it in the text.  Word counts and the attention model cover the
+whole training corpus: the model starts on a few excerpts and then learns from
+every text in full.
 """
 
 from __future__ import annotations
@@ -184,32 +184,38 @@ def score_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame
         counted = np.insert(known, ends, True)
         first = np.append(0, np.cumsum(words + 1)[:-1])
         base = np.add.reduceat(np.where(counted, logs, 0), first)
-        score = None
+        score, mixed = None, np.zeros(len(logs))
         if model:
             recent = earlier_share(np.insert(hashes, ends, 0), words + 1)
             ids, text_sizes, sizes = with_ends(ids, sizes, words, encoder.end_id)
             parts = np.add.reduceat(model.log10(ids, text_sizes).astype(np.float64), np.cumsum(sizes) - sizes)
             share = np.where(counted, logs - per_token, -np.inf)
-            score = np.add.reduceat(blend(share, parts, recent), first)
+            mixed = blend(share, parts, recent)
+            score = np.add.reduceat(mixed, first)
         for k, (start, end) in enumerate(zip(ends - words, ends)):
-            rare = hashes[start:end][~known[start:end]]
-            yield int(words[k]) + 1, int(words[k]) - len(rare) + (texts > 0), base[k], None if score is None else score[k], rare
+            uncounted = ~known[start:end]
+            rare, rest = hashes[start:end][uncounted], mixed[first[k]:first[k] + words[k]][uncounted]
+            yield (int(words[k]) + 1, int(words[k]) - len(rare) + (texts > 0), base[k],
+                   None if score is None else score[k], rare, rest)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(spec)
         for batch in batches:
             some = batch["text"].tolist()
             made = [row for first, last in text_chunks(some) for row in judge(encoder, some[first:last])]
-            made = pd.DataFrame(made, columns=["n_tokens", "common", "base", "score", "rare"], index=batch.index)
+            made = pd.DataFrame(made, columns=["n_tokens", "common", "base", "score", "rare", "rest"], index=batch.index)
             yield batch[["row_id", "doc_id", "held_out"]].astype({"doc_id": "Int64"}).join(made)
 
     scored = store(rows.mapInPandas(run, "row_id long, doc_id long, held_out boolean, n_tokens long, common long, "
-                                         "base double, score double, rare array<long>"), "score-rows")
-    rare = scored.select("row_id", F.explode("rare").alias("word")).join(
-        counts.where(F.col("n") < least), "word").groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base"))
+                                         "base double, score double, rare array<long>, rest array<double>"), "score-rows")
+    # A rare word's corpus share joins the rest of its probability here; apart is how far it stands above that.
+    apart = F.log10((F.col("n") + 1.0) * WEIGHTS[0]) - per_token - F.col("rest")
+    gain = F.greatest(apart, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(apart)))
+    rare = scored.select("row_id", F.explode(F.arrays_zip("rare", "rest")).alias("one")).select(
+        "row_id", F.col("one.rare").alias("word"), "one.rest").join(counts.where(F.col("n") < least), "word").groupBy("row_id").agg(
+        F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base"), F.sum(gain).alias("rare_gain"))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * per_token
-    return scored.drop("rare").join(rare, "row_id", "left").select(
+    return scored.drop("rare", "rest").join(rare, "row_id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        F.coalesce("score", base).alias("score"))
+        F.coalesce(F.col("score") + F.coalesce("rare_gain", F.lit(0.0)), base).alias("score"))

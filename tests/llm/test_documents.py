@@ -233,6 +233,14 @@ def test_base_scores_and_order_of_texts(saved, texts):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_scores_count_rare_words_like_common_ones(saved, texts, monkeypatch):
+    rows = [(k, text, k % 4 == 0) for k, (_, text, *_) in enumerate(texts)]
+    docs = saved(rows, "doc_id long, text string, held_out boolean")
+    all_common = {r["doc_id"]: r["score"] for r in scoring.score_texts(docs).collect()}
+    monkeypatch.setattr(scoring, "COMMON_WORDS", 20)
+    assert {r["doc_id"]: r["score"] for r in scoring.score_texts(docs).collect()} == pytest.approx(all_common, rel=1e-5)
+
+
 def test_attention_learns_from_whole_texts(saved, monkeypatch):
     # A start on a few short excerpts, and next to no weight on word counts.
     monkeypatch.setattr(scoring, "SAMPLE_TEXTS", 4)
