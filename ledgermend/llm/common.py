@@ -38,14 +38,24 @@ def text_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+# Rows of one file that have ids of their own.
+FILE_ROWS = 1 << 40
+
+
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Number the rows of a table read from files.
 
     Document ids may repeat or be null, so joins back to a document use this
-    id.  It follows from a row's place in its file split, so every scan of the
-    same files in one session gives the same ids.
+    id.  It follows from the file's place among the sorted paths and the row's
+    place in the file, so every scan of the same files gives the same ids,
+    however the files are split over tasks.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    place = df.metadataColumn("_metadata")
+    paths = sorted(r[0] for r in df.select(place["file_path"]).distinct().collect())
+    files = df.sparkSession.createDataFrame(list(enumerate(paths)), "__file long, __path string")
+    placed = df.select("*", place["file_path"].alias("__path"), place["row_index"].alias("__index"))
+    return placed.join(F.broadcast(files), "__path").withColumn(
+        name, F.col("__file") * FILE_ROWS + F.col("__index")).drop("__path", "__index", "__file")
 
 
 def fold(doc_id: Column, folds: int) -> Column:

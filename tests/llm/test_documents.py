@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgermend.llm import attention, language, leakage, lines, packing, passages, scoring, similar
+from ledgermend.llm.common import with_row_id
 from ledgermend.llm.components import connected_components
 
 DOC = "doc_id long, text string, lang string, row_id string, digest int"
@@ -43,6 +44,19 @@ def texts():
     return [(k if k % 17 else None, text, "x", "clash", 1) for k, text in enumerate(found)]
 
 
+def test_row_ids_do_not_depend_on_file_splits(spark, saved):
+    docs = saved([(k, f"text {k}") for k in range(500)], "doc_id long, text string", files=7)
+    path = docs.inputFiles()[0].rsplit("/", 1)[0]
+    found = []
+    for size in ("1k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        found.append({r["doc_id"]: r["row_id"] for r in with_row_id(spark.read.parquet(path)).collect()})
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert found[0] == found[1] and len(set(found[0].values())) == 500
+
+
 def test_packing_is_gapless_and_whole(saved, texts):
     rows = packing.pack_documents(saved(texts, DOC), max_tokens=64).toPandas()
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
