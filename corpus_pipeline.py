@@ -25,8 +25,13 @@ def without_rows(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labels know."""
+    """Drop documents without letters or in no language that the labels know.
+
+    Where no label gives anything to learn from, every document with a letter stays.
+    """
     model = language.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(
         docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
     return judged.where((F.col("lang_pred") != language.UNDETERMINED)
