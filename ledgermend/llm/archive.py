@@ -58,7 +58,7 @@ def write_archive(pages: DataFrame, date: str = "1970-01-01T00:00:00Z",
     revisit = (F.col("payload_bytes") >= revisit_bytes) & ~F.col("held")
     judged = judged.withColumn("refers_to", F.when(revisit, F.col("keeper.page_id"))).withColumn(
         "record_type", F.when(revisit, "revisit").otherwise("response"))
-    headers = store(judged.select("row_id", "held", "page_id", "digest", "refers_to", "record_type", header_block(
+    headers = store(judged.select("row_id", "held", "digest", header_block(
         F.col("record_type"), F.col("page_id"), F.col("url"), date).alias("header")), "archive-headers")
     copies = small_side(store(headers.where("NOT held").select("row_id"), "archive-copies"))
     payloads = store(rows.join(copies, "row_id", "left_anti").select(
@@ -66,12 +66,24 @@ def write_archive(pages: DataFrame, date: str = "1970-01-01T00:00:00Z",
     return Archive(headers.drop("row_id", "held"), payloads)
 
 
+def header_field(name: str, value: str) -> Column:
+    """What the group in the pattern ``value`` matches in the header field ``name``; null without a match."""
+    return F.nullif(F.regexp_extract(F.decode("header", "UTF-8"), rf"\r\n{name}: {value}\r\n", 1), F.lit(""))
+
+
 def read_archive(archive: Archive) -> DataFrame:
-    """Every record with its header block and full payload, the payload checked against its digest."""
+    """Every record with its header block and full payload, the payload checked against its digest.
+
+    page_id, record_type and refers_to are read from the header block.
+    """
     checked = archive.payloads.select("digest", F.when(
         F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.lit("a payload differs from its digest"))).alias("payload"))
-    return archive.headers.join(checked, "digest")
+    page = r"<urn:page:(-?\d+)>"
+    return archive.headers.join(checked, "digest").select(
+        "*", header_field("WARC-Record-ID", page).cast("long").alias("page_id"),
+        header_field("WARC-Type", r"(\w+)").alias("record_type"),
+        header_field("WARC-Refers-To", page).cast("long").alias("refers_to"))
 
 
 def warc_record(header: Column, record_type: Column, payload: Column) -> Column:

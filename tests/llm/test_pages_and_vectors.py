@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgermend.llm import archive, articles, neighbours
 
@@ -37,6 +38,13 @@ PAGE_TEXT = """<html><head><title>No</title><style>p{}</style></head><body class
 <div class="comments"><p>Nice, really, nice, comment, this, is.</p></div><aside>Aside</aside><footer>Foot</footer>"""
 
 
+def test_archive_is_read_from_its_headers(saved):
+    made = archive.write_archive(saved([(4, "a", "one", 0), (5, "b", "two", 0)], PAGE))
+    other = F.encode(F.replace(F.decode("header", "UTF-8"), F.lit("urn:page:4>"), F.lit("urn:page:44>")), "UTF-8")
+    found = archive.read_archive(archive.Archive(made.headers.withColumn("header", other), made.payloads))
+    assert sorted(r["page_id"] for r in found.collect()) == [5, 44]
+
+
 def test_article_text():
     assert articles.main_text(PAGE_TEXT) == "A & B\nFirst, with bold and a link, more text.\nSecond one <here>.\nan item\nanother"
     assert articles.main_text("<nav>only a menu</nav>") == ""
