@@ -72,20 +72,12 @@ def link_provider_journals(method_lines: DataFrame, journals: DataFrame, methods
     return insert_ignore(method_lines, table, ["journal_id", "payment_method_id"])
 
 
-# Bound on the methods sharing one code (the method table is a small dimension).
-MAX_METHODS_PER_CODE = 100
-
-
 def _pairs(targets: DataFrame, chosen: DataFrame) -> DataFrame:
     """Every target journal paired with each method of the code.
 
-    The methods of one code are a handful of ids, read as a literal list
-    (checked against a bound), so each journal row is expanded with
-    ``explode`` rather than a cross join.
+    The methods of one code are gathered into one array, so each journal row is
+    expanded with ``explode`` rather than a cross join.
     """
-    methods = [r.payment_method_id for r in chosen.limit(MAX_METHODS_PER_CODE + 1).collect()]
-    if len(methods) > MAX_METHODS_PER_CODE:
-        raise ValueError("too many payment methods share one code")
-    return targets.select("journal_id", F.explode(F.array(*[F.lit(m).cast("long") for m in methods]
-                                                          or [F.lit(None).cast("long")]))
-                          .alias("payment_method_id")).dropna()
+    methods = chosen.agg(F.collect_list(F.col("payment_method_id").cast("long"))).scalar()
+    return targets.select("journal_id", methods.alias("methods")).select(
+        "journal_id", F.explode("methods").alias("payment_method_id")).dropna()

@@ -14,7 +14,7 @@ from ledgermend.functions.text import rewrite_by_rules, sequence_number, sequenc
 from ledgermend.operators.joins import set_from_lookup, update_from
 from ledgermend.operators.mutate import delete_where, reassign_key, remap_values, update_where
 from ledgermend.operators.sequence import number_within_groups
-from ledgermend.plans import accounts, assets, ledger, sanitize
+from ledgermend.plans import accounts, assets, ledger, payments, sanitize
 from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
 from tests.conftest import data_dir
 
@@ -320,3 +320,11 @@ def test_repair_shuffles_lines_once_on_move_id(spark):
             spark.conf.set(k, v)
     assert not re.search(r"Exchange hashpartitioning\(move_id#\d+L, product_id#\d+L", plan)
     assert re.search(r"Exchange hashpartitioning\(move_id#\d+L, \d+\)", plan)
+
+
+def test_all_methods_of_a_code_are_linked(spark):
+    methods = spark.createDataFrame([(k, "card") for k in range(1, 151)] + [(900, "cash")], "id long, code string")
+    journals = spark.createDataFrame([(7, "Card journal"), (8, "Bank")], "id long, name string")
+    held = spark.createDataFrame([(1, 7, 3)], "id long, journal_id long, payment_method_id long")
+    found = payments.link_provider_journals(held, journals, methods, "card", "Card").collect()
+    assert sorted((r["journal_id"], r["payment_method_id"]) for r in found) == [(7, k) for k in range(1, 151)]
