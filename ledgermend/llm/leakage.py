@@ -3,7 +3,8 @@
 A spaced seed reads some of the tokens in a short window and ignores the rest,
 so a substituted word spoils few of the hashes around it.  Seeds of documents
 and benchmark items are joined; around each meeting point the two texts are
-laid side by side and their equal tokens counted.
+laid side by side and their equal tokens counted.  Items too short for the seeds
+are cut into one run of tokens more than may differ, so one run is always intact.
 """
 
 from __future__ import annotations
@@ -46,6 +47,29 @@ def seed_hashes(texts: DataFrame, key: str, seeds: Sequence[str]) -> DataFrame:
     return placed.select(key, "at", F.explode(made).alias("seed")).where("seed IS NOT NULL")
 
 
+def run_hash(at: Column, length: Column) -> Column:
+    return F.xxhash64(length.cast("int"), F.slice("tokens", at + 1, length))
+
+
+def item_runs(items: DataFrame, min_equal: float) -> DataFrame:
+    """``(item_row, item_at, length, seed)``: ``items (item_row, tokens)`` cut into one run more than tokens may differ."""
+    size = F.size("tokens")
+    parts = F.least(size, size - F.ceil(size * min_equal) + 1).cast("int")
+    cut = items.where(size > 0).withColumn("parts", parts).select(
+        "item_row", "tokens", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("k"))
+    start, end = (F.floor((F.col("k") + one) * size / F.col("parts")).cast("int") for one in (0, 1))
+    return cut.select("item_row", "tokens", start.alias("item_at"), (end - start).alias("length")).select(
+        "item_row", "item_at", "length", run_hash(F.col("item_at"), F.col("length")).alias("seed"))
+
+
+def text_runs(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``(row_id, at, seed)`` of every run of ``lengths`` tokens in ``texts (row_id, tokens)``."""
+    placed = texts.where(F.size("tokens") > 0).select(
+        "row_id", "tokens", F.explode(F.sequence(F.lit(0), F.size("tokens") - 1)).alias("at"))
+    made = F.array(*[F.when(F.col("at") + n <= F.size("tokens"), run_hash(F.col("at"), F.lit(n))) for n in lengths])
+    return placed.select("row_id", "at", F.explode(made).alias("seed")).where("seed IS NOT NULL")
+
+
 def side_by_side() -> tuple[Column, Column]:
     """Per item token whether the document's token beside it is equal, and the window with the most of them."""
     low = F.greatest(F.lit(0), -F.col("shift"))
@@ -65,18 +89,23 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, seeds: Sequence[str] =
     Returns one row per document row and item that overlap: row_id, doc_id,
     item_id, doc_token and item_token (where the best window starts), n_tokens
     (its length) and n_equal.  At least ``min_equal`` of the window's tokens agree,
-    position by position.  Null and empty texts, and texts shorter than the
-    shortest seed, overlap with nothing; repeated rows and items are each listed.
+    position by position.  Null and empty texts overlap with nothing; repeated rows
+    and items are each listed.
     ``docs`` is a table read from files; its other columns are ignored.
     """
     texts = with_row_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).select(
         "row_id", "doc_id", token_hashes("text").alias("tokens"))
     passages = store(with_row_id(items.select("item_id", "text"), "item_row").select(
         "item_row", "item_id", token_hashes("text").alias("item_tokens")), "leak-items")
-    sought = store(seed_hashes(passages.withColumnRenamed("item_tokens", "tokens"), "item_row", seeds)
+    wanted = passages.withColumnRenamed("item_tokens", "tokens")
+    sought = store(seed_hashes(wanted.where(F.size("tokens") >= min_tokens), "item_row", seeds)
                    .withColumnRenamed("at", "item_at"), "leak-seeds")
-    hits = store(seed_hashes(texts, "row_id", seeds).join(small_side(sought), "seed").select(
-        "row_id", "item_row", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "leak-hits")
+    met = seed_hashes(texts, "row_id", seeds).join(small_side(sought), "seed").select("row_id", "item_row", "at", "item_at")
+    runs = store(item_runs(wanted.where(F.size("tokens") < min_tokens), min_equal), "leak-runs")
+    lengths = sorted(row["length"] for row in runs.select("length").distinct().collect())
+    if lengths:
+        met = met.unionByName(text_runs(texts, lengths).join(small_side(runs), "seed").select(*met.columns))
+    hits = store(met.select("row_id", "item_row", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "leak-hits")
     held = small_side(store(hits.select("row_id").distinct(), "leak-rows"))
     equal, best = side_by_side()
     checked = (texts.join(held, "row_id", "left_semi").join(hits, "row_id").join(passages, "item_row")

@@ -217,6 +217,18 @@ def test_benchmark_overlaps_survive_substitutions(saved):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_short_benchmark_items_survive_every_allowed_substitution(saved):
+    items, held = [], []
+    for size, changes in ((2, 0), (4, 0), (5, 1), (7, 1), (8, 1), (10, 2), (12, 2)):
+        item = [f"w{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        for places in itertools.combinations(range(size), changes):
+            text = ["other" if k in places else word for k, word in enumerate(item)]
+            held.append((size, " ".join(["before", *text, "after"])))
+    found = leakage.benchmark_overlaps(saved(held, "doc_id long, text string"), saved(items, "item_id long, text string"))
+    assert Counter((r["doc_id"], r["item_id"]) for r in found.collect()) == Counter((size, size) for size, _ in held)
+
+
 def test_language_model_predicts_held_out_texts(saved):
     draw = random.Random(1)
     letters = {"one": "aeioulmn", "two": "ßäükrtzw", "three": "ñóásdjl"}
