@@ -1,4 +1,4 @@
-"""Translated fields held as ``map<lang, text>`` columns.
+"""Translated fields held as ``map<lang, text>`` columns, or stored as JSON text.
 
 A NULL map reads as empty.  Writing a language first removes its key, since
 ``map_concat`` refuses duplicate keys.  There is no fallback between
@@ -7,9 +7,28 @@ languages unless asked for.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def parse_translations(stored: Column) -> Column:
+    """The map behind a field stored as one JSON object; malformed text fails the job."""
+    return F.from_json(stored, "map<string,string>", {"mode": "FAILFAST"})
+
+
+def _entries(field: Column) -> Column:
+    return F.array_sort(F.map_entries(as_map(field)))
+
+
+def stored_translations(field: Column, stored: Column) -> Column:
+    """``field`` as JSON text; where it still equals ``stored``, that text is kept as it is."""
+    unchanged = _entries(field) == _entries(parse_translations(stored))
+    return F.when(unchanged, stored).otherwise(F.to_json(as_map(field)))
+
+
 def empty_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
@@ -54,6 +73,14 @@ def replace_in_translation(field: Column, lang: str, old: str, new: str,
     return out if where is None else F.when(F.coalesce(where, F.lit(False)), out).otherwise(field)
 
 
+def rename_in_translation(field: Column, langs: Sequence[str], old: str, new: str) -> Column:
+    """Replace the name ``old`` in some languages where it ends: no ASCII letter, digit or ``_`` follows."""
+    ended = f"{re.escape(old)}(?![A-Za-z0-9_])"
+    literal = new.replace("\\", "\\\\").replace("$", "\\$")
+    return F.transform_values(field, lambda k, v: F.when(
+        k.isin(list(langs)), F.regexp_replace(v, ended, literal)).otherwise(v))
+
+
 def append_to_translation(field: Column, lang: str, suffix: str, where: Column | None = None) -> Column:
     """Append ``suffix`` to one language's text when that text exists."""
     out = F.transform_values(field, lambda k, v: F.when(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,28 +36,30 @@ def split_move_names(moves: DataFrame) -> DataFrame:
                         sequence_number(F.col("name")).alias("number"))
 
 
-def sequence_gap_audit(moves: DataFrame, state: str = "posted") -> DataFrame:
-    """Continuity of entry numbers per journal and prefix.
+def number_ranges(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Continuity of the ``sequence_number`` of ``entries`` per group of ``keys``.
 
-    One row per ``(journal_id, sequence_prefix)`` of numbered moves in
-    ``state``: ``first``/``last`` number, ``used`` distinct numbers, ``missing``
-    numbers inside the range and ``repeated`` rows.  A gapless group has
-    ``missing = 0``.  Numbers are de-duplicated per group first, so a busy
-    journal is pre-aggregated in every map task.
+    ``first``/``last`` number, ``used`` distinct numbers, ``missing`` numbers
+    inside the range and ``repeated`` rows.  A gapless group has ``missing =
+    0``.  Numbers are counted once each first, so a busy group is
+    pre-aggregated in every map task.
     """
-    numbered = moves.filter((F.col("state") == state) & F.col("sequence_number").isNotNull()) \
-        .select("journal_id", "sequence_prefix", "sequence_number")
-    per_number = numbered.groupBy("journal_id", "sequence_prefix", "sequence_number") \
-        .agg(F.count(F.lit(1)).alias("__rows"))
-    groups = per_number.groupBy("journal_id", "sequence_prefix").agg(
+    per_number = entries.filter(F.col("sequence_number").isNotNull()) \
+        .groupBy(*keys, "sequence_number").agg(F.count(F.lit(1)).alias("__rows"))
+    groups = per_number.groupBy(*keys).agg(
         F.min("sequence_number").alias("first"), F.max("sequence_number").alias("last"),
         F.count(F.lit(1)).alias("used"), F.sum("__rows").alias("__rows"))
     return groups.select(
-        "journal_id", "sequence_prefix", "first", "last", "used",
+        *keys, "first", "last", "used",
         (F.col("last") - F.col("first") + 1 - F.col("used")).alias("missing"),
         (F.col("__rows") - F.col("used")).cast("long").alias("repeated"))
 
 
+def sequence_gap_audit(moves: DataFrame, state: str = "posted") -> DataFrame:
+    """Continuity of the numbers of moves in ``state``, per journal and prefix."""
+    return number_ranges(moves.filter(F.col("state") == state), ["journal_id", "sequence_prefix"])
+
+
 def backfill_account_root_job(spark: SparkSession, source: str) -> DataFrame:
     return backfill_account_root(read_table(spark, source, "account_move_line"),
                                  read_table(spark, source, "account_account"))

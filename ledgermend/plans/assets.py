@@ -24,6 +24,7 @@ from ledgermend.functions.text import format_label, month_prefix, numbered_name
 from ledgermend.operators.aggregate import group_by_period
 from ledgermend.operators.sequence import number_within_groups
 from ledgermend.operators.sets import unique_rows
+from ledgermend.plans.accounts import number_ranges
 from ledgermend.session import new_run_dir
 from ledgermend.sources.tables import read_table, table_path
 
@@ -148,6 +149,11 @@ def asset_journal_row(journals: DataFrame) -> DataFrame:
         company.alias("company_id"))
 
 
+def with_asset_journal(journals: DataFrame) -> DataFrame:
+    """The journals with the new depreciation journal added."""
+    return journals.unionByName(asset_journal_row(journals))
+
+
 def _journal_after_move(journal: Column, new_journal: Column) -> Column:
     return F.when(journal.isin(*FOLDED_JOURNALS) | (journal == new_journal), new_journal)
 
@@ -245,7 +251,7 @@ def rehome_tables(moves: DataFrame, lines: DataFrame, asset_lines: DataFrame, as
     return {
         "account_move": rehome_asset_entries(moves, asset_lines, assets, journals),
         "account_move_line": rehome_asset_entry_lines(lines, moves, asset_lines, journals),
-        "account_journal": journals.unionByName(asset_journal_row(journals)),
+        "account_journal": with_asset_journal(journals),
         "account_asset_profile": point_profiles(assets, journals),
     }
 
@@ -262,3 +268,15 @@ def rehome_asset_entries_job(spark: SparkSession, source: str) -> DataFrame:
     for name, df in rehome_tables(moves, lines, asset_lines, assets, journals).items():
         df.write.mode("errorifexists").parquet(table_path(target, name))
     return spark.read.parquet(table_path(target, "account_move"))
+
+
+def sequence_gap_audit_after_rehome_job(spark: SparkSession, source: str) -> DataFrame:
+    """Continuity of the asset journal's numbers, per prefix, once the entries have moved.
+
+    Every entry with such a prefix counts, whatever its journal and state:
+    the new numbers go on where older ones stopped.
+    """
+    moves, asset_lines, assets, journals = _asset_tables(spark, source)
+    moved = rehome_asset_entries(moves, asset_lines, assets, journals)
+    return number_ranges(moved.filter(F.col("sequence_prefix").startswith(f"{ASSET_JOURNAL_CODE}/")),
+                         ["sequence_prefix"])

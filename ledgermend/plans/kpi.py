@@ -5,18 +5,22 @@ views), rebuilt in descending weight order (default 0), so a heavier KPI
 can feed a lighter one.  A query is analysed before anything is written;
 a bad query fails the rebuild and leaves the previous version in place.
 Each version goes to a new folder, optionally clustered on its indexed
-columns, and the view name then points at it.
+columns, and the view name then points at it.  ``read_kpi`` gives any other
+session the newest finished version, so a second rebuild replaces the first
+without touching files that somebody may be reading.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.session import new_run_dir
+from ledgermend.session import folder_names, new_run_dir, path_exists
 from ledgermend.sources.tables import read_tables
 
 
@@ -33,6 +37,20 @@ def register_views(db: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def new_version() -> str:
+    """A folder name that sorts after every earlier version's."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def read_kpi(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest finished version of a KPI table under ``root``."""
+    folder = f"{root.rstrip('/')}/{name}"
+    finished = [v for v in folder_names(spark, folder) if path_exists(spark, f"{folder}/{v}/_SUCCESS")]
+    if not finished:
+        raise FileNotFoundError(f"no finished version of {name} under {root}")
+    return spark.read.parquet(f"{folder}/{max(finished)}")
+
+
 def rebuild_kpi_tables(spark: SparkSession, db: Mapping[str, DataFrame], kpis: Sequence[Kpi],
                        root: str) -> DataFrame:
     """Rebuild every KPI; returns ``(table_name, weight, position, row_count)``."""
@@ -45,7 +63,7 @@ def rebuild_kpi_tables(spark: SparkSession, db: Mapping[str, DataFrame], kpis: S
             raise ValueError(f"KPI {kpi.name} returns no columns")
         if kpi.cluster_by:
             query = query.repartitionByRange(*kpi.cluster_by).sortWithinPartitions(*kpi.cluster_by)
-        path = f"{root.rstrip('/')}/{kpi.name}"
+        path = f"{root.rstrip('/')}/{kpi.name}/{new_version()}"
         query.write.mode("errorifexists").parquet(path)
         spark.read.parquet(path).createOrReplaceTempView(kpi.name)
         report.append((kpi.name, kpi.weight, position, path))

@@ -26,6 +26,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermend.functions.dates import fiscal_year
 from ledgermend.functions.money import (MONEY, credit_of, debit_of, round_to_scale,
                                         signed_amount)
 from ledgermend.operators.mutate import update_where
@@ -33,6 +34,7 @@ from ledgermend.operators.select import contains_literal, pattern_test
 from ledgermend.operators.sets import count_copies, fail_on_key_conflicts, unique_rows
 from ledgermend.operators.sizing import bounded_broadcast
 from ledgermend.session import new_run_dir
+from ledgermend.sources.id_lists import parse_id_lists
 from ledgermend.sources.tables import materialize, read_table
 
 log = logging.getLogger(__name__)
@@ -152,13 +154,14 @@ def repaired_lines_with_flags(lines: DataFrame, moves: DataFrame,
                               exclude: DataFrame | None = None) -> DataFrame:
     """All three repair steps in one pass, with ``__changed``, ``__dated`` and ``__deleted``.
 
-    The steps compose exactly: rebalancing changes only amounts, so the
+    ``__given_balance`` is the balance before the repair.  The steps compose exactly: rebalancing changes only amounts, so the
     due-date sources (name, product, due date) are those of the input, and
     the deletion test reads the rebalanced balance.
     """
     joined = (unique_rows(lines.select(*LINE_COLUMNS))
               .join(move_scope(lines, moves, exclude), "move_id", "left")
-              .join(maturity_sources(lines, moves), ["move_id", "product_id"], "left"))
+              .join(maturity_sources(lines, moves), ["move_id", "product_id"], "left")
+              .withColumn("__given_balance", F.col("balance")))
     step1, _ = _rebalanced(joined)
     dated = F.col("date_maturity").isNull() & F.col("__due").isNotNull()
     deleted = F.coalesce(is_grouped_line() & F.col("move_type").isNotNull()
@@ -166,7 +169,7 @@ def repaired_lines_with_flags(lines: DataFrame, moves: DataFrame,
     return step1.select(
         *[F.coalesce(F.col("date_maturity"), F.col("__due")).alias(c) if c == "date_maturity"
           else F.col(c) for c in LINE_COLUMNS],
-        F.col("__changed"), dated.alias("__dated"), deleted.alias("__deleted"))
+        F.col("__changed"), dated.alias("__dated"), deleted.alias("__deleted"), "__given_balance")
 
 
 def ledger_repair(lines: DataFrame, moves: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
@@ -175,6 +178,25 @@ def ledger_repair(lines: DataFrame, moves: DataFrame, exclude: DataFrame | None
     return flagged.filter(~F.col("__deleted")).select(*LINE_COLUMNS)
 
 
+def account_totals_shift(lines: DataFrame, moves: DataFrame) -> DataFrame:
+    """Which account totals the repair changes, per company and fiscal year.
+
+    Each line carries its balance before and after the repair (0 once
+    deleted), so one aggregation gives both totals and no two ledgers are
+    joined.  Lines are summed per move and account before they meet the moves.
+    NULL companies, and the lines of missing moves, form groups of their own.
+    """
+    after = F.when(~F.col("__deleted"), F.col("balance"))
+    per_move = repaired_lines_with_flags(lines, moves).groupBy("move_id", "account_id").agg(
+        F.sum("__given_balance").alias("before"), F.sum(after).alias("after"))
+    dated = moves.select(F.col("id").alias("move_id"), "company_id",
+                         fiscal_year(F.col("date")).alias("fiscal_year"))
+    totals = per_move.join(dated, "move_id", "left").groupBy("company_id", "fiscal_year", "account_id").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("before", "after")])
+    return totals.withColumn("difference", (F.col("after") - F.col("before")).cast(MONEY)) \
+        .filter(F.col("difference") != 0)
+
+
 def unbalanced_moves(lines: DataFrame, moves: DataFrame, companies: DataFrame,
                      currencies: DataFrame, lines_are_unique: bool = False) -> DataFrame:
     """Migrated moves whose summed balance, rounded to the currency, is not zero.
@@ -306,6 +328,21 @@ def ledger_repair_job(spark: SparkSession, source: str) -> DataFrame:
     return repaired
 
 
+def ledger_repair_with_exclusions_job(spark: SparkSession, source: str) -> DataFrame:
+    """Repair a snapshot's ledger, leaving the amounts of the moves in uploaded id lists alone."""
+    lines, moves = _lines_and_moves(spark, source)
+    exclude = parse_id_lists(read_table(spark, source, "move_exclusion_file")).select("id")
+    repaired, _ = run_ledger_repair(
+        spark, lines, moves, read_table(spark, source, "res_company"),
+        read_table(spark, source, "res_currency"), new_run_dir(spark, "ledger-repair"), exclude)
+    return repaired
+
+
+def account_totals_shift_job(spark: SparkSession, source: str) -> DataFrame:
+    """The account totals that the repair of a snapshot's ledger changes."""
+    return account_totals_shift(*_lines_and_moves(spark, source))
+
+
 def unbalanced_moves_after_repair_job(spark: SparkSession, source: str) -> DataFrame:
     """Balance audit over the repaired lines (computed in the same plan)."""
     lines, moves = _lines_and_moves(spark, source)

@@ -3,6 +3,7 @@
 ``sanitize_copy`` purges the messages of sensitive channels, replaces every
 mail server (outgoing and fetching) by one local stub, disables scheduled
 jobs and overrides URLs and website domains.  It masks no personal data.
+``live_contacts`` lists what a copy still holds of all that.
 
 ``prune_memberships`` removes, for chosen channels, members and channel
 followers whose partner is archived or has a user in a given group.
@@ -13,27 +14,38 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermend.operators.joins import delete_matching, filter_by_related
 from ledgermend.operators.mutate import update_where, upsert
-from ledgermend.operators.select import pattern_test
+from ledgermend.operators.select import pattern_test, scope_active
 from ledgermend.operators.sequence import create_records
 from ledgermend.operators.sets import union_records
 
 
+# Setting that holds the address a copy answers under.
+BASE_URL_KEY = "web.base.url"
+SERVER_TABLES = ("ir_mail_server", "fetchmail_server")
+
+
 @dataclass(frozen=True)
 class SanitizePolicy:
     """What to neutralise in a copy."""
 
     # Channel name patterns whose messages are purged (case-insensitive, anywhere in the name).
-    sensitive_channels: tuple[str, ...] = ("directoire", "RH")
-    stub_server_name: str = "mail-devel"
+    sensitive_channels: tuple[str, ...]
+    stub_server_name: str
+    # Further columns of the stub, per server table (such as ``{"ir_mail_server": {"smtp_debug": True}}``).
+    stub_settings: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
     base_url: str | None = None
     website_domains: Mapping[int, str] = field(default_factory=dict)
     parameters: Mapping[str, str] = field(default_factory=dict)
 
+    def all_parameters(self) -> dict[str, str]:
+        urls = {} if self.base_url is None else {BASE_URL_KEY: self.base_url}
+        return {**self.parameters, **urls}
+
 
 def sensitive_messages(messages: DataFrame, message_channels: DataFrame, channels: DataFrame,
                        patterns: Sequence[str]) -> DataFrame:
@@ -46,14 +58,17 @@ def sensitive_messages(messages: DataFrame, message_channels: DataFrame, channel
                                         ("channel_id", channels, "id")], hit)
 
 
-def _stub(servers: DataFrame, name: str) -> DataFrame:
-    emptied = servers.limit(0)
-    stub = servers.sparkSession.createDataFrame([(name,)], "name string")
-    table, _ = create_records(emptied, stub, ["name"])
+def _stub(servers: DataFrame, name: str, settings: Mapping[str, object]) -> DataFrame:
+    unknown = set(settings) - set(servers.columns)
+    if unknown:
+        raise ValueError(f"mail servers have no columns {sorted(unknown)}")
+    stub = servers.sparkSession.range(1).select(
+        F.lit(name).alias("name"), *[F.lit(value).alias(column) for column, value in settings.items()])
+    table, _ = create_records(servers.limit(0), stub, ["name"])
     return table
 
 
-def sanitize_copy(db: Mapping[str, DataFrame], policy: SanitizePolicy = SanitizePolicy()) -> dict[str, DataFrame]:
+def sanitize_copy(db: Mapping[str, DataFrame], policy: SanitizePolicy) -> dict[str, DataFrame]:
     """Return the sanitized versions of the tables the policy touches (those present in ``db``)."""
     out: dict[str, DataFrame] = {}
     if {"mail_message", "mail_message_channel", "mail_channel"} <= set(db):
@@ -62,14 +77,12 @@ def sanitize_copy(db: Mapping[str, DataFrame], policy: SanitizePolicy = Sanitize
         out["mail_message"] = delete_matching(db["mail_message"], purge, ["id"])
         out["mail_message_channel"] = delete_matching(db["mail_message_channel"], purge,
                                                       {"message_id": "id"})
-    for servers in ("ir_mail_server", "fetchmail_server"):
+    for servers in SERVER_TABLES:
         if servers in db:
-            out[servers] = _stub(db[servers], policy.stub_server_name)
+            out[servers] = _stub(db[servers], policy.stub_server_name, policy.stub_settings.get(servers, {}))
     if "ir_cron" in db:
         out["ir_cron"] = update_where(db["ir_cron"], None, {"active": False})
-    params = dict(policy.parameters)
-    if policy.base_url is not None:
-        params["web.base.url"] = policy.base_url
+    params = policy.all_parameters()
     if params and "ir_config_parameter" in db:
         spark = db["ir_config_parameter"].sparkSession
         rows = spark.createDataFrame(list(params.items()), "key string, value string")
@@ -82,6 +95,47 @@ def sanitize_copy(db: Mapping[str, DataFrame], policy: SanitizePolicy = Sanitize
     return out
 
 
+def _finding(rows: DataFrame, risk: str, table: str, record: str, detail: str | Column) -> DataFrame:
+    detail = F.col(detail) if isinstance(detail, str) else detail
+    return rows.select(F.lit(risk).alias("risk"), F.lit(table).alias("table_name"),
+                       F.col(record).cast("string").alias("record"), detail.cast("string").alias("detail"))
+
+
+def _differing(rows: DataFrame, key: str, value: str, wanted: Mapping[object, str]) -> DataFrame:
+    """Rows whose ``value`` is not the one that ``wanted`` gives for their ``key``."""
+    target = F.coalesce(*[F.when(F.col(key) == k, F.lit(v)) for k, v in wanted.items()], F.lit(None))
+    return rows.filter(target.isNotNull() & ~F.col(value).eqNullSafe(target))
+
+
+def live_contacts(db: Mapping[str, DataFrame], policy: SanitizePolicy) -> DataFrame:
+    """Everything in a copy that could reach customers, run by itself or expose messages.
+
+    One row ``(risk, table_name, record, detail)`` per finding over the tables
+    present in ``db``: messages of sensitive channels, mail servers besides
+    the stub, active scheduled jobs, and settings and website domains that
+    differ from the policy's.  A copy sanitized by the same policy gives none.
+    """
+    found = []
+    if {"mail_message", "mail_message_channel", "mail_channel"} <= set(db):
+        exposed = sensitive_messages(db["mail_message"], db["mail_message_channel"], db["mail_channel"],
+                                     policy.sensitive_channels)
+        found.append(_finding(exposed, "exposes messages", "mail_message", "id", F.lit("in a sensitive channel")))
+    for servers in SERVER_TABLES:
+        if servers in db:
+            real = db[servers].filter(~F.col("name").eqNullSafe(policy.stub_server_name))
+            found.append(_finding(real, "reaches customers", servers, "id", "name"))
+    if "ir_cron" in db:
+        found.append(_finding(scope_active(db["ir_cron"]), "runs by itself", "ir_cron", "id", F.lit("active")))
+    settings = policy.all_parameters()
+    if settings and "ir_config_parameter" in db:
+        live = _differing(db["ir_config_parameter"], "key", "value", settings)
+        found.append(_finding(live, "reaches customers", "ir_config_parameter", "key", "value"))
+    if policy.website_domains and "website" in db:
+        live = _differing(db["website"], "id", "domain", policy.website_domains)
+        found.append(_finding(live, "reaches customers", "website", "id", "domain"))
+    return union_records(*found)
+
+
 def prune_memberships(members: DataFrame, followers: DataFrame, partners: DataFrame,
                       users: DataFrame, user_groups: DataFrame, channels: DataFrame, group_id: int,
                       channel_model: str = "mail.channel") -> tuple[DataFrame, DataFrame]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermend.operators.sets import detect_drift
 from ledgermend.plans import accounts, assets, filters, ledger, registry
+from ledgermend.plans.snapshots import assert_integrity, integrity_report
 from ledgermend.session import new_run_dir
 from ledgermend.sources.tables import (TABLE_KEYS, is_complete, read_marker, read_tables,
                                        row_counts, table_path, write_marker)
@@ -34,6 +35,7 @@ StepFn = Callable[[SparkSession, Mapping[str, DataFrame]], Mapping[str, DataFram
 class Step:
     name: str
     run: StepFn
+    uncounted: tuple[str, ...] = ()  # tables it returns that its changed rows leave out
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,7 @@ def _rehome_asset_entries(spark, db):
                                                     db["account_journal"]),
         "account_move_line": assets.rehome_asset_entry_lines(db["account_move_line"], moves,
                                                              asset_lines, db["account_journal"]),
+        "account_journal": assets.with_asset_journal(db["account_journal"]),
     }
 
 
@@ -82,7 +85,7 @@ UPGRADE_STEPS: tuple[Step, ...] = (
     Step("normalize_account_codes", _normalize_account_codes),
     Step("rekey_external_ids", _rekey_external_ids),
     Step("repair_saved_filters", _repair_saved_filters),
-    Step("rehome_asset_entries", _rehome_asset_entries),
+    Step("rehome_asset_entries", _rehome_asset_entries, uncounted=("account_journal",)),
     Step("ledger_repair", _ledger_repair),
 )
 
@@ -104,13 +107,16 @@ def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
 
 def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
                 steps: Sequence[Step] = UPGRADE_STEPS, last: int | None = None,
-                first: int | None = None) -> tuple[Tables, list[StepResult]]:
+                first: int | None = None, check_first: bool = False) -> tuple[Tables, list[StepResult]]:
     """Run steps ``first`` to ``last`` (1-based, inclusive) over ``db``, snapshotting under ``root``.
 
     Returns the final tables and one result per completed step; steps whose
     snapshot is complete are skipped and their tables re-read.  Steps before
-    ``first`` are not run: ``db`` is taken as their result.
+    ``first`` are not run: ``db`` is taken as their result.  ``check_first``
+    fails the run before any step if ``db`` has broken keys or references.
     """
+    if check_first:
+        assert_integrity(integrity_report(db))
     tables: Tables = dict(db)
     stepped: set[str] = set()  # tables produced by a step hold one row per key
     results: list[StepResult] = []
@@ -139,7 +145,7 @@ def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
         fresh = {name: spark.read.parquet(table_path(f"{folder}/{attempt}", name)) for name in changed}
         rows_changed = sum(count_changes(tables[name], fresh[name], TABLE_KEYS.get(name, ("id",)),
                                          before_unique=name in stepped)
-                           for name in fresh)
+                           for name in fresh if name not in step.uncounted)
         write_marker(spark, folder, {"step": step.name, "attempt": attempt,
                                      "tables": sorted(fresh), "rows_changed": rows_changed})
         tables.update(fresh)

@@ -66,6 +66,19 @@ TABLE_SCHEMAS: dict[str, str] = {
 
 MIGRATION_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+# Tables that single jobs read beside the set above.
+TABLE_SCHEMAS |= {
+    "account_payment_method": "id bigint, name string, code string, payment_type string",
+    "account_payment_method_line": (
+        "id bigint, name string, journal_id bigint, payment_method_id bigint, "
+        "payment_provider_id bigint"
+    ),
+    "mail_template": (
+        "id bigint, name string, body_html string, partner_to string, active boolean"
+    ),
+    "move_exclusion_file": "path string, content string, uploaded_at timestamp",
+}
+
 # Key of each table for change counts and drift reports.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {
     name: ("path",) if name == "import_file" else ("id",) for name in TABLE_SCHEMAS

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import duckdb
@@ -30,6 +31,14 @@ def test_matches_reference_sql(spark, name, job, scale):
     assert_same_rows(job(spark, folder).collect(), expected)
 
 
+def test_run_with_a_gate_stops_before_the_first_step(spark):
+    db = read_tables(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(snapshots.IntegrityError):
+        steps.apply_steps(spark, db, root, check_first=True)
+    assert not os.listdir(root)
+
+
 def _copy_without(folder: str, table: str, column: str) -> str:
     out = tempfile.mkdtemp(prefix="snapshot-")
     for name in MIGRATION_TABLES:
@@ -97,6 +106,10 @@ def test_resumed_run_equals_uninterrupted(spark):
     assert len(first) == 3 and [r.skipped for r in second] == [True] * 3 + [False] * 3
     for name in MIGRATION_TABLES:
         assert_same_rows(resumed[name].collect(), whole[name].collect())
+    journals = {r.id for r in whole["account_journal"].collect()}
+    assert len(journals) == 13
+    moved = whole["account_move"].filter("sequence_prefix LIKE 'AMOR/%'").select("journal_id").distinct().collect()
+    assert {r.journal_id for r in moved} - {None} <= journals
 
 
 def test_failing_step_stops_the_run(spark):

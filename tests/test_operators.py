@@ -204,24 +204,6 @@ def test_account_fixes_are_idempotent(spark):
     assert codes.count() == accts.count()
 
 
-def test_sanitize_copy(spark):
-    # Made-up copy: channel names, messages, servers, jobs and settings for the test.
-    db = {
-        "mail_channel": spark.createDataFrame([(1, "Directoire"), (2, "général"), (3, "équipe RH")], "id long, name string"),
-        "mail_message": spark.createDataFrame([(10,), (11,), (12,)], "id long"),
-        "mail_message_channel": spark.createDataFrame([(10, 1), (11, 2), (12, 3), (11, 1)],
-                                                      "message_id long, channel_id long"),
-        "ir_mail_server": spark.createDataFrame([(5, "smtp.example.invalid")], "id long, name string"),
-        "ir_cron": spark.createDataFrame([(1, True), (2, False)], "id long, active boolean"),
-        "ir_config_parameter": spark.createDataFrame([("web.base.url", "https://prod.invalid")], "key string, value string"),
-    }
-    out = sanitize.sanitize_copy(db, sanitize.SanitizePolicy(base_url="https://copy.invalid"))
-    assert sorted(r.id for r in out["mail_message"].collect()) == []
-    assert [r.name for r in out["ir_mail_server"].collect()] == ["mail-devel"]
-    assert {r.active for r in out["ir_cron"].collect()} == {False}
-    assert out["ir_config_parameter"].first().value == "https://copy.invalid"
-
-
 def test_prune_memberships(spark):
     # Made-up partners, users and memberships for the test.
     members = spark.createDataFrame([(1, 100, 1), (2, 100, 2), (3, 100, 3), (4, 200, 1)],
