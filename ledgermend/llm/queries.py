@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.llm import archive, articles, language, leakage, lines, neighbours, packing, passages, scoring, similar
+from ledgermend.llm import (archive, articles, bytepairs, importance, language, leakage, lines, neighbours, packing,
+                            passages, scoring, similar)
 from ledgermend.llm.common import fold
 
 
@@ -69,3 +70,24 @@ def extract_articles_job(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, source, "pages").select("page_id", "url", "html")
     return articles.extract_articles(pages)
+
+
+def encode_documents_job(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document's byte-pair tokens, and of the text decoded from them."""
+    encoded = bytepairs.encode_texts(table(spark, source, "documents").select("doc_id", "text"))
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    digests = encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+                             F.sha2(ids, 256).alias("ids_sha256"))
+    return bytepairs.decode_tokens(digests).select("doc_id", "n_tokens", "ids_sha256",
+                                                   F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def draw_benchmark_like_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's resemblance to the benchmark, and the rank of the tenth drawn by it."""
+    return importance.draw_like_target(table(spark, source, "documents"), table(spark, source, "benchmark"))
+
+
+def conversation_digests(repaired: DataFrame) -> DataFrame:
+    """Repair reports with a digest of the repaired turns, one ``role:text`` a line."""
+    lines_ = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines_, "\n"), 256)).drop("repaired")
