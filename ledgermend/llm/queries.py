@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.llm import (archive, articles, bytepairs, importance, language, leakage, lines, neighbours, packing,
                             passages, scoring, similar)
-from ledgermend.llm.common import fold
+from ledgermend.llm.common import fold, store
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -74,12 +74,11 @@ def extract_articles_job(spark: SparkSession, source: str) -> DataFrame:
 
 def encode_documents_job(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's byte-pair tokens, and of the text decoded from them."""
-    encoded = bytepairs.encode_texts(table(spark, source, "documents").select("doc_id", "text"))
+    encoded = store(bytepairs.encode_texts(table(spark, source, "documents").select("doc_id", "text")).drop("text"), "tokens")
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    digests = encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                             F.sha2(ids, 256).alias("ids_sha256"))
-    return bytepairs.decode_tokens(digests).select("doc_id", "n_tokens", "ids_sha256",
-                                                   F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bytepairs.decode_tokens(encoded).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def draw_benchmark_like_job(spark: SparkSession, source: str) -> DataFrame:
