@@ -30,7 +30,7 @@ from tokenizers import pre_tokenizers
 from ledgermend.llm.common import text_batches
 
 # White space as the vocabulary's split rule understands it, in all scripts.
-SPACES = r"\t-\r \x85\xa0  -     　"
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it, or white space up to there: the split rule never joins two of these.
 WORDS = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # That rule: contractions, letters, digits, other signs, white space.
