@@ -77,3 +77,26 @@ def create_records(df: DataFrame, rows: DataFrame, order_by: Sequence[str | Colu
     types = dict(df.dtypes)
     new_rows = new_rows.select(*[F.col(c).cast(types[c]).alias(c) for c in df.columns])
     return df.unionByName(new_rows), new_rows
+
+
+# Rows of a group whose running total one task works out at a time.
+BLOCK_ROWS = 100_000
+
+
+def running_total(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[str | Column],
+                  value: str, out: str, block: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out``, the sum of ``value`` up to and including each row of its group.
+
+    A large group is cut into blocks of rows; each adds the totals of the
+    blocks before it.  ``order_by`` should be a total order; NULL groups count.
+    """
+    groups = list(group_cols)
+    numbered = number_within_groups(df, groups, order_by, "__n").withColumn("__block", F.expr(f"(__n - 1) div {block}"))
+    inside = F.sum(value).over(Window.partitionBy(*groups, "__block").orderBy("__n"))
+    earlier = Window.partitionBy(*groups).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy(*groups, "__block").agg(F.sum(value).alias("__total")) \
+        .withColumn("__before", F.coalesce(F.sum("__total").over(earlier), F.lit(0)))
+    r, b = numbered.withColumn("__inside", inside).alias("r"), blocks.alias("b")
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*groups, "__block"]]
+    return r.join(b, cond).select(*[F.col(f"r.{c}") for c in df.columns],
+                                  (F.col("b.__before") + F.col("r.__inside")).alias(out))

@@ -20,8 +20,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermend.functions.money import MONEY
 from ledgermend.functions.text import format_label, month_prefix, numbered_name
 from ledgermend.operators.aggregate import group_by_period
+from ledgermend.operators.select import filter_records
 from ledgermend.operators.sequence import number_within_groups
 from ledgermend.operators.sets import unique_rows
 from ledgermend.plans.accounts import number_ranges
@@ -212,6 +214,32 @@ def locked_moves_by_month(moves: DataFrame, asset_lines: DataFrame,
     return group_by_period(locked, "date", "month", count_col="moves", distinct_col="id")
 
 
+def asset_values(assets: DataFrame, asset_lines: DataFrame, year_end: dt.date = LOCK_DATE) -> DataFrame:
+    """Each asset's book value over the fiscal year that ends on ``year_end``.
+
+    Covers running and closed assets bought by then, archived ones too.
+    ``opening_value`` plus ``additions`` less ``depreciation`` gives
+    ``closing_value``; ``unposted`` is depreciation due but never posted.
+    """
+    year_start = F.add_months(F.date_add(F.lit(year_end), 1), -12)
+    posted = F.coalesce("move_check", F.lit(False))
+    due = filter_records(asset_lines, [("type", "=", "depreciate"), ("line_date", "<=", year_end)])
+
+    def total(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("amount")))
+
+    sums = due.groupBy(F.col("asset_id").alias("id")).agg(
+        total(posted & (F.col("line_date") < year_start)).alias("__earlier"),
+        total(posted & (F.col("line_date") >= year_start)).alias("depreciation"), total(~posted).alias("unposted"))
+    held = filter_records(assets, [("state", "in", ("open", "close")), ("date_start", "<=", year_end)])
+    value = held.join(sums, "id", "left").fillna(0, ["purchase_value", "__earlier", "depreciation", "unposted"]) \
+        .withColumn("additions", F.when(F.col("date_start") >= year_start, F.col("purchase_value")).otherwise(0)) \
+        .withColumn("opening_value", F.col("purchase_value") - F.col("additions") - F.col("__earlier")) \
+        .withColumn("closing_value", F.col("opening_value") + F.col("additions") - F.col("depreciation"))
+    amounts = ("opening_value", "additions", "depreciation", "closing_value", "unposted")
+    return value.select(F.col("id").alias("asset_id"), "name", "profile_id", *[F.col(c).cast(MONEY).alias(c) for c in amounts])
+
+
 # Jobs over a snapshot folder -------------------------------------------------
 
 def _asset_tables(spark: SparkSession, source: str):
@@ -270,6 +298,11 @@ def rehome_asset_entries_job(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(table_path(target, "account_move"))
 
 
+def asset_value_report_job(spark: SparkSession, source: str) -> DataFrame:
+    """Book values of a snapshot's assets over the locked fiscal year."""
+    return asset_values(read_table(spark, source, "account_asset"), read_table(spark, source, "account_asset_line"))
+
+
 def sequence_gap_audit_after_rehome_job(spark: SparkSession, source: str) -> DataFrame:
     """Continuity of the asset journal's numbers, per prefix, once the entries have moved.
 

@@ -21,6 +21,7 @@ and the small company and currency tables are broadcast after a size check.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -197,6 +198,19 @@ def account_totals_shift(lines: DataFrame, moves: DataFrame) -> DataFrame:
         .filter(F.col("difference") != 0)
 
 
+def refresh_repair(rehearsed: DataFrame, lines: DataFrame, moves: DataFrame, since: dt.datetime) -> DataFrame:
+    """Bring a rehearsed repair up to date with the moves edited ``since``.
+
+    Only lines of edited moves are repaired again; all others are taken from
+    ``rehearsed``.  Moves without an edit time, and missing ones, count as
+    edited.  ``refreshed`` tells the lines of edited moves.
+    """
+    settled = moves.filter(F.col("write_date") < F.lit(since)).select(F.col("id").alias("move_id"))
+    kept = rehearsed.join(settled, "move_id", "left_semi").select(*LINE_COLUMNS, F.lit(False).alias("refreshed"))
+    edited = lines.join(settled, "move_id", "left_anti")
+    return kept.unionByName(ledger_repair(edited, moves).withColumn("refreshed", F.lit(True)))
+
+
 def unbalanced_moves(lines: DataFrame, moves: DataFrame, companies: DataFrame,
                      currencies: DataFrame, lines_are_unique: bool = False) -> DataFrame:
     """Migrated moves whose summed balance, rounded to the currency, is not zero.

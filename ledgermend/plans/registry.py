@@ -8,12 +8,13 @@ never collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermend.operators.sets import union_records
 from ledgermend.operators.sizing import bounded_broadcast
 from ledgermend.session import new_run_dir, path_exists
 from ledgermend.sources.tables import read_table, table_path, write_tables
@@ -168,3 +169,18 @@ def resolve_external_refs_job(spark: SparkSession, source: str) -> DataFrame:
 
 def rekey_external_ids_job(spark: SparkSession, source: str) -> DataFrame:
     return rekey_refs(read_table(spark, source, "ir_model_data"))
+
+
+def drop_dangling_refs(registry: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Remove the external ids whose record is gone.
+
+    ``records`` gives the table of each model that can be checked; names of
+    other models, and those without a record id, stay.  All tables are
+    looked up in one join on model and id.
+    """
+    present = union_records(*[table.select(F.lit(model).alias("__model"), F.col("id").cast("long").alias("__id"))
+                              for model, table in records.items()])
+    checked = F.col("model").isin(*records) & F.col("res_id").isNotNull()
+    found = registry.filter(checked).join(
+        present, (F.col("model") == F.col("__model")) & (F.col("res_id") == F.col("__id")), "left_semi")
+    return union_records(registry.filter(~checked), found)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermend.functions import translations as tr
 from ledgermend.functions.dates import fiscal_year
-from ledgermend.plans import kpi, ledger, numbering, payments, sales_kpis, templates, translations
+from ledgermend.operators.sequence import running_total
+from ledgermend.plans import (kpi, ledger, ledger_export, numbering, open_items, payments, registry, sales_kpis,
+                              templates, translations)
 from ledgermend.sources.tables import TABLE_SCHEMAS
 
 
@@ -169,3 +173,75 @@ def test_second_kpi_rebuild_replaces_the_first(spark):
         assert kpi.read_kpi(spark, root, "kpi_moves").first().n == rows
     with pytest.raises(FileNotFoundError):
         kpi.read_kpi(spark, root, "no_such_kpi")
+
+
+def plain_settlement(items):
+    """Two queues per account and partner, settled one pair at a time."""
+    found, groups = {}, {}
+    for i, account, partner, amount, day in sorted(items, key=lambda r: (r[4], r[0])):
+        groups.setdefault((account, partner), ([], []))[amount < 0].append([i, abs(amount)])
+    for debits, credits in groups.values():
+        while debits and credits:
+            part = min(debits[0][1], credits[0][1])
+            found[debits[0][0], credits[0][0]] = part
+            for side in (debits, credits):
+                side[0][1] -= part
+                if not side[0][1]:
+                    side.pop(0)
+    return found
+
+
+@pytest.mark.parametrize("block", [2, 7, 100_000])
+def test_settlement_equals_plain_queues(spark, block):
+    draw = random.Random(block)
+    items = [(i, draw.choice([1, 1, 1, 2]), draw.choice([5, 5, 6]), Decimal(draw.choice([-1, 1]) * draw.choice([1, 5, 9999, 120_0000, 7])) / 10_000,
+              dt.date(2025, 1, draw.randrange(1, 9))) for i in range(240)]
+    df = spark.createDataFrame(items, "id long, account_id long, partner_id long, amount_residual decimal(18,4), due date")
+    got = open_items.settle_open_items(df.unionByName(df.limit(1).withColumn("partner_id", F.lit(None).cast("long"))), block)
+    assert {(r.debit_line_id, r.credit_line_id): r.amount for r in got.collect()} == plain_settlement(items)
+
+
+def test_residuals_are_reduced_by_what_was_settled(spark):
+    lines = spark.createDataFrame([(1, Decimal(9)), (1, Decimal(9)), (2, Decimal(-4)), (3, None)], "id long, amount_residual decimal(18,4)")
+    settled = spark.createDataFrame([(1, 2, Decimal(4))], "debit_line_id long, credit_line_id long, amount decimal(18,4)")
+    assert {r.id: r.amount_residual for r in open_items.reduce_residuals(lines, settled).collect()} == {1: 5, 2: 0, 3: None}
+
+
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_running_total(spark, block):
+    rows = [(g, i, i * i % 7) for g in (None, 1, 2) for i in range(20)]
+    df = spark.createDataFrame(rows, "g long, i long, v long")
+    got = {(r.g, r.i): r.total for r in running_total(df, ["g"], ["i"], "v", "total", block).collect()}
+    assert got == {(g, i): sum(k * k % 7 for k in range(i + 1)) for g, i, _ in rows}
+
+
+def test_ledger_file_is_one_plain_table(spark, tmp_path):
+    accounts = spark.createDataFrame([(10, "411", "Clients | all", "asset_receivable"), (20, "706", "Sales", "income")],
+                                     "id long, code string, name string, account_type string")
+    journals = spark.createDataFrame([(1, "INV", "Invoices")], "id long, code string, name string")
+    moves = spark.createDataFrame([(1, 1, 1, "posted", dt.date(2024, 8, 31), "A/1", None), (2, 1, 1, "posted", dt.date(2025, 1, 2), "A/2", 'r"1')],
+                                  "id long, company_id long, journal_id long, state string, date date, name string, ref string")
+    lines = spark.createDataFrame(
+        [(1, 1, 10, 7, "old", Decimal(5), Decimal(5), None), (2, 1, 20, 7, "old", Decimal(-5), None, Decimal(5)),
+         (3, 2, 10, 7, "two\nlines|here", Decimal("1.5"), Decimal("1.5"), Decimal(0)), (4, 2, 20, 7, "nothing", Decimal(0), Decimal(0), None)],
+        "id long, move_id long, account_id long, partner_id long, name string, balance decimal(18,4), debit decimal(18,4), credit decimal(18,4)")
+    rows = ledger_export.ledger_rows(lines, moves, accounts, journals, 1)
+    folder = str(tmp_path / "export")
+    ledger_export.write_ledger_file(ledger_export.file_columns(rows, accounts, journals), folder)
+    [file] = Path(folder).glob("*.csv")
+    table = [line.split("|") for line in file.read_text().splitlines()]
+    assert [len(row) for row in table] == [18] * 4
+    assert [(r[0], r[4], r[5], r[11], r[12]) for r in table[1:3]] == [
+        ("OUV", "12", "Results of earlier years", "0,00", "5,00"), ("OUV", "411", "Clients all", "5,00", "0,00")]
+    assert table[3] == ["INV", "Invoices", "A/2", "20250102", "411", "Clients all", "7", "7", 'r"1', "20250102", "two lines here",
+                        "1,50", "0,00", "", "", "20250102", "", ""]
+
+
+def test_dangling_refs_go_with_all_their_names(spark):
+    rows = [(1, "a", "x", "res.company", 1), (2, "b", "x", "res.company", 9), (3, "c", "y", "res.company", 9),
+            (4, "a", "z", "other.model", 9), (5, "a", "w", "res.company", None), (6, "a", "v", "ir.filters", 1)]
+    registry_table = spark.createDataFrame(rows, "id long, module string, name string, model string, res_id long")
+    records = {"res.company": spark.createDataFrame([(1,)], "id long"), "ir.filters": spark.createDataFrame([(2,)], "id long")}
+    once = registry.drop_dangling_refs(registry_table, records)
+    assert sorted(r.id for r in once.collect()) == [1, 4, 5]
+    assert sorted(r.id for r in registry.drop_dangling_refs(once, records).collect()) == [1, 4, 5]
