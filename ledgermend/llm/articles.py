@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,11 +28,14 @@ RAW = frozenset("script style textarea title noscript iframe xmp".split())
 # Elements that never hold article text.
 SKIPPED = frozenset("script style textarea title noscript iframe xmp head nav footer aside form button select "
                     "template svg object canvas dialog menu".split())
-# Words in class, id or role that mark what stands around an article.
+# Names in class, id or role that mark what stands around an article ...
 AROUND = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                    "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar "
                    "navigation newsletter notice notices popup promo promotion related replies respond share sharing "
                    "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# ... also joined with words for a place or part of the page, as in "site-footer" or "comment-list".
+PARTS = frozenset("area article bar block bottom box button buttons container content icons inner item items left links "
+                  "list main page post posts right section site slot text top unit wrap wrapper".split())
 OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 CONTAINERS = frozenset("html body main article".split())
 SIBLING_SHARE = 0.2
@@ -45,23 +49,23 @@ class Element:
         self.points = self.chars = self.linked = 0.0
 
 
-def stands_around(tag: str, attributes: str, parent: Element) -> bool:
+def stands_around(tag: str, attributes: str, parent: Element, in_article: bool) -> bool:
     """Whether an element is a menu, notice, advert or the like, by its tag or its names."""
     if parent.skipped or tag in SKIPPED:
         return True
     if tag == "header":
-        while parent is not None and parent.tag != "article":
-            parent = parent.parent
-        return parent is None
+        return not in_article
     if tag in CONTAINERS or "=" not in attributes:
         return False
-    names = re.findall(r"[a-z]+", " ".join("".join(m) for m in HINT.findall(attributes)).lower())
-    return not AROUND.isdisjoint(names) and not {"has", "with", "no"}.intersection(names)
+    names = " ".join("".join(m) for m in HINT.findall(attributes)).lower().split()
+    words = [set(re.findall(r"[a-z]+", name)) for name in names]
+    return any(w & AROUND and w <= AROUND | PARTS for w in words)
 
 
-def read_blocks(page: str) -> list[tuple[Element, str]]:
-    """The page's text blocks in order, each with the element that it stands in."""
-    root = here = Element("html", None, False)
+def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """The page's elements, outer ones first, and its text blocks, each with the element that it stands in."""
+    here = Element("html", None, False)
+    elements, open_tags = [here], Counter()
     blocks: list[tuple[Element, str]] = []
     parts: list[str] = []
     linked, links, at = 0, 0, 0
@@ -75,6 +79,11 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
             score(here, text, min(linked, len(text)))
         linked = 0
 
+    def leave() -> None:
+        nonlocal here
+        open_tags[here.tag] -= 1
+        here = here.parent
+
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
@@ -94,35 +103,37 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
             continue
         end_block()
         if tag[1]:
-            found = here
-            while found.parent is not None and found.tag != name:
-                found = found.parent
-            if found.tag == name and found.parent is not None:
-                here = found.parent
+            if open_tags[name]:
+                while here.tag != name or here.parent is None:
+                    leave()
+                leave()
         elif name in RAW:
             close = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
             # A new block ends an open paragraph, a new item or cell the one before it.
             while here.tag == "p" or (here.tag in OPEN_ENDED and name == here.tag):
-                here = here.parent
-            here = Element(name, here, stands_around(name, tag[3], here))
+                leave()
+            here = Element(name, here, stands_around(name, tag[3], here, open_tags["article"] > 0))
+            elements.append(here)
+            open_tags[name] += 1
         links = 0
     end_block()
-    return blocks
+    for element in reversed(elements[1:]):  # half the points, and all of the text, count one element further out
+        outer = element.parent
+        outer.points += element.points / 2
+        outer.chars += element.chars
+        outer.linked += element.linked
+    return elements, blocks
 
 
 def score(element: Element, text: str, linked: int) -> None:
-    """Pass a block's points to its container in full, and less of them to each one further out."""
-    points = 1 + text.count(",") + min(len(text) / 100, 3)
-    outer = element if element.tag not in OPEN_ENDED and not re.fullmatch("h[1-6]|pre|blockquote", element.tag) \
-        else element.parent
-    share = 1.0
-    while outer is not None:
-        outer.points += points * share
-        outer.chars += len(text)
-        outer.linked += linked
-        outer, share = outer.parent, share / 2
+    """Give a block's points to its container."""
+    if element.tag in OPEN_ENDED or re.fullmatch("h[1-6]|pre|blockquote", element.tag):
+        element = element.parent
+    element.points += 1 + text.count(",") + min(len(text) / 100, 3)
+    element.chars += len(text)
+    element.linked += linked
 
 
 def worth(element: Element) -> float:
@@ -132,24 +143,17 @@ def worth(element: Element) -> float:
 
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    blocks = read_blocks(page)
-    inside: dict[Element, None] = {}
-    for element, _ in blocks:
-        while element is not None and element not in inside:
-            inside[element] = None
-            element = element.parent
-    if not inside:
+    elements, blocks = read_blocks(page)
+    scored = [e for e in elements if e.chars]
+    if not scored:
         return ""
-    best = max((e for e in inside if e.chars), key=worth)
+    best = max(scored, key=worth)
     least = worth(best) * SIBLING_SHARE
-    kept = {best} | {e for e in inside if e.parent is best.parent and e.chars and worth(e) >= least}
-
-    def belongs(element: Element | None) -> bool:
-        while element is not None and element not in kept:
-            element = element.parent
-        return element is not None
-
-    return "\n".join(text for element, text in blocks if belongs(element))
+    kept = {best} | {e for e in scored if e.parent is best.parent and worth(e) >= least}
+    for element in elements:
+        if element.parent in kept:
+            kept.add(element)
+    return "\n".join(text for element, text in blocks if element in kept)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
