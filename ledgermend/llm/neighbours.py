@@ -45,32 +45,55 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+# Inner products closer than this share of their size may be equal: different sums round differently.
+ROUNDING = 1e-12
+
+
 class Search:
-    """The best ``k`` points of one shard for many queries at once."""
+    """The best ``k`` points of one shard for many queries at once.
+
+    ``points`` and ``queries`` have the extra component; ``first`` orders
+    points with equal inner products.
+    """
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, reach: float):
-        self.points, self.queries, self.reach = points, queries, reach
-        self.far = np.full((len(queries), k), np.inf)
+    def __init__(self, points: np.ndarray, queries: np.ndarray, first: np.ndarray, k: int, reach: float):
+        self.points, self.queries, self.first, self.reach = points, queries, first, reach
+        self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), -1)
+        lengths = (queries * queries).sum(1) + (points[0] * points[0]).sum()
+        self.lengths = lengths  # squared distance = lengths - 2 * score
+        self.close = ROUNDING * lengths
 
     def visit(self, tree: VantageTree, asking: np.ndarray) -> None:
         if not tree.halves:
-            off = np.hstack([self.far[asking], distances(self.queries[asking], self.points[tree.rows])])
-            rows = np.hstack([self.found[asking], np.broadcast_to(tree.rows, (len(asking), len(tree.rows)))])
-            best = np.argpartition(off, self.far.shape[1] - 1, axis=1)[:, :self.far.shape[1]]
-            self.far[asking] = np.take_along_axis(off, best, 1)
-            self.found[asking] = np.take_along_axis(rows, best, 1)
+            self.take(tree.rows, asking)
             return
         off = distances(self.queries[asking], tree.vantage[None])[:, 0]
         inside = off <= tree.halves[0][2]
         for first, some in ((0, inside), (1, ~inside)):
             for half, near, end in (tree.halves[first], tree.halves[1 - first]):
                 bound = np.maximum(near - off[some], off[some] - end)
+                worst = self.lengths[asking[some]] - 2 * self.scores[asking[some]].min(1)
                 # Rounding must not prune what lies exactly on the bound.
-                open_ = bound <= self.reach * self.far[asking[some]].max(1) + 1e-6
+                open_ = bound <= self.reach * np.sqrt(np.maximum(worst, 0)) + 1e-6
                 if open_.any():
                     self.visit(half, asking[some][open_])
 
+    def take(self, rows: np.ndarray, asking: np.ndarray) -> None:
+        """Keep the best of what was found and the points ``rows``; ties go by ``first``."""
+        k = self.found.shape[1]
+        scores = np.hstack([self.scores[asking], self.queries[asking] @ self.points[rows].T])
+        points = np.hstack([self.found[asking], np.broadcast_to(rows, (len(asking), len(rows)))])
+        best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+        least = np.take_along_axis(scores, best, 1).min(1) - self.close[asking]
+        tied = (scores >= least[:, None]).sum(1) > k
+        for at in np.flatnonzero(tied & np.isfinite(least)):
+            some = np.flatnonzero(scores[at] >= least[at])
+            exact = (self.points[points[at, some]] * self.queries[asking[at]]).sum(1)
+            best[at] = some[np.lexsort((self.first[points[at, some]], -exact))[:k]]
+        self.scores[asking] = np.take_along_axis(scores, best, 1)
+        self.found[asking] = np.take_along_axis(points, best, 1)
+
 
 def search_shard(base: pd.DataFrame, asked: pd.DataFrame, k: int, reach: float) -> pd.DataFrame:
     """The ``k`` best rows of ``base`` for each row of ``asked``, by exact inner products.
@@ -89,9 +112,10 @@ def search_shard(base: pd.DataFrame, asked: pd.DataFrame, k: int, reach: float)
     members = members.groupby(point.ravel()[members]).agg(list)
     squares = (points * points).sum(1)
     lifted = np.hstack([points, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]])
-    search = Search(lifted, np.hstack([queries, np.zeros((len(queries), 1))]), min(k + 1, len(points)), reach)
-    search.visit(VantageTree(lifted, np.arange(len(points)), np.random.default_rng(0)), np.arange(len(queries)))
     ids, rows, out = base["vec_id"].to_numpy(), base["row_id"].to_numpy(), []
+    first = np.array([m[0] for m in members])  # rows are in the order of their ids
+    search = Search(lifted, np.hstack([queries, np.zeros((len(queries), 1))]), first, min(k + 1, len(points)), reach)
+    search.visit(VantageTree(lifted, np.arange(len(points)), np.random.default_rng(0)), np.arange(len(queries)))
     for query, row, query_id, found in zip(queries, asked["row_id"], asked["vec_id"], search.found):
         found = found[found >= 0]
         scores = (points[found] * query).sum(1)
