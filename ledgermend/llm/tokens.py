@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -49,9 +50,19 @@ class WordEncoder:
         self.ends = np.zeros(self.size, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.cache: dict[str, bytes] = {"": b""}
+        added = [re.escape(token.content) for token in self.model.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)", re.I)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text its ids as little-endian unsigned 32-bit integers."""
+        """Per text its ids as little-endian unsigned 32-bit integers.
+
+        A text that names an added token goes through the whole tokenizer,
+        which finds such names before it looks for words.
+        """
+        whole = {at: self._encode_whole(text) for at, text in enumerate(texts) if self.added.search(text)}
+        if whole:
+            rest = iter(self.encode([text for at, text in enumerate(texts) if at not in whole]))
+            return [whole[at] if at in whole else next(rest) for at in range(len(texts))]
         words = [text.replace("\n", " ").split(" ") for text in texts]
         get = self._know(words)
         return [b"".join(map(get, row)) for row in words]
@@ -80,9 +91,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if len(w.split()) == 1 and w.isprintable()]
-        self.model.normalizer, self.model.pre_tokenizer = self.whole
-        for word in set(words).difference(plain):
-            self.cache[word] = self._bytes(self.model.encode(word, add_special_tokens=False).ids)
+        self.cache.update((word, self._encode_whole(word)) for word in set(words).difference(plain))
         self.model.normalizer, self.model.pre_tokenizer = self.cut
         for at in range(0, len(plain), WORDS_PER_CALL):
             some = plain[at:at + WORDS_PER_CALL]
@@ -95,6 +104,10 @@ class WordEncoder:
             coded = ids.tobytes()
             self.cache.update((word, coded[start:stop]) for word, start, stop in zip(some, bounds, bounds[1:]))
 
+    def _encode_whole(self, text: str) -> bytes:
+        self.model.normalizer, self.model.pre_tokenizer = self.whole
+        return self._bytes(self.model.encode(text, add_special_tokens=False).ids)
+
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()

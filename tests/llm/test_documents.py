@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgermend.llm import attention, language, leakage, lines, packing, passages, scoring, similar
+from ledgermend.llm import attention, language, leakage, lines, packing, passages, scoring, similar, tokens
 from ledgermend.llm.common import with_row_id
 from ledgermend.llm.components import connected_components
 
@@ -75,6 +75,14 @@ def test_packing_is_gapless_and_whole(saved, texts):
     assert sums.max() <= 64 and len(sums) <= math.ceil(sums.sum() / 64) * 1.1 + 1
 
 
+def test_words_and_added_tokens_encode_like_the_library():
+    spec = tokens.read_tokenizer()
+    whole, own = Tokenizer.from_str(spec), tokens.WordEncoder(spec)
+    some = ["foo <|endoftext|> bar", "<|ENDOFTEXT|>", "plain words", "", "x<|startoftext|><|endoftext|>", "<| end |>"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(some)] == [
+        whole.encode(text, add_special_tokens=False).ids for text in some]
+
+
 def test_plan_fills_gaps_exactly():
     counts = np.zeros(101, int)
     counts[[60, 30, 10, 25, 15, 100]] = [4, 2, 2, 2, 2, 3]

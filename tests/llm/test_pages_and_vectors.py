@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermend.llm import archive, articles, neighbours
@@ -52,6 +54,22 @@ def test_article_text():
     assert articles.main_text("<article><header><h1>T</h1></header><p>x</article><footer>f") == "T\nx"
 
 
+def test_articles_keep_parts_with_telling_names():
+    kept = ['<p id="related-work">Related work, in short.</p>', '<div class="share-price"><p>Shares fell, then rose.</p></div>',
+            '<div class="has-sidebar"><p>Wide text, mostly.</p></div>']
+    gone = ['<div class="comment-list"><p>I disagree, strongly.</p></div>', '<div class="x site-footer">Imprint</div>',
+            '<div role="navigation">Home</div>', '<div id="ad">Buy, buy!</div>']
+    page = "<article><p>One, two, three.</p>" + "".join(kept + gone) + "</article>"
+    assert articles.main_text(page) == "One, two, three.\nRelated work, in short.\nShares fell, then rose.\nWide text, mostly."
+
+
+def test_deeply_nested_and_unclosed_pages_take_linear_time():
+    start = time.perf_counter()
+    page = "<div>" * 50_000 + "<p>deep, text" * 2_000 + "</span></section>" * 50_000
+    assert articles.main_text(page).count("deep") == 2_000
+    assert time.perf_counter() - start < 20
+
+
 def test_articles_keep_rows(saved):
     rows = [(1, "u", "<p>a</p>", 1), (1, "u", "<p>a</p>", 1), (2, None, None, 1), (None, "v", "", 1)]
     found = articles.extract_articles(saved(rows, "page_id long, url string, html string, text int"))
@@ -83,6 +101,29 @@ def test_exact_search_matches_brute_force(saved, monkeypatch):
     assert sorted((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in found) == nearest(rows, 5)
 
 
+@pytest.mark.parametrize("reach", [1.0, neighbours.REACH])
+def test_equal_inner_products_go_to_the_smaller_id(saved, monkeypatch, reach):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 16)
+    draw = random.Random(7)
+    rows = [(k, [float(draw.randrange(-2, 3)) for _ in range(3)]) for k in range(500)]
+    draw.shuffle(rows)
+    found = neighbours.nearest_vectors(saved(rows, "vec_id long, embedding array<double>"), k=7, reach=reach, shard_rows=180).collect()
+    got, expected = sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found), nearest(rows, 7)
+    if reach == 1:
+        assert got == expected
+    else:
+        assert len(set(got) & set(expected)) >= 0.9 * len(expected)
+
+
+def test_default_reach_finds_nearly_all(saved, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 32)
+    draw = random.Random(8)
+    rows = [(k, [draw.gauss(0, 1) for _ in range(12)]) for k in range(3000)]
+    found = neighbours.nearest_vectors(saved(rows, "vec_id long, embedding array<double>"), shard_rows=1500).collect()
+    expected = {row[0::2] for row in nearest(rows, 20)}
+    assert len(expected & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(expected)
+
+
 def test_few_and_no_candidates(saved):
     schema = "vec_id long, embedding array<float>"
     assert neighbours.nearest_vectors(saved([(0, [1.0, 0.0]), (1, [0.5, 0.5])], schema)).count() == 1
