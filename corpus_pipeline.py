@@ -19,9 +19,8 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def without_rows(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` without the rows whose place is listed in ``removed (row_id)``."""
-    rows = small_side(store(removed.select("row_id").distinct(), "removed-rows"))
-    marked = with_row_id(docs, "__row").join(rows, F.col("__row") == F.col("row_id"), "left_anti")
-    return marked.select(*docs.columns)
+    rows = small_side(store(removed.select(F.col("row_id").alias("__row")).distinct(), "removed-rows"))
+    return with_row_id(docs, "__row").join(rows, "__row", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -32,20 +31,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
     model = language.train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.identify_languages(
-        docs.select(F.struct(*docs.columns).alias("doc"), "text"), model)
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED)
-                        & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("doc.*")
+    judged = language.identify_languages(with_row_id(docs.select("text")), model)
+    return without_rows(docs, judged.where((F.col("lang_pred") == language.UNDETERMINED)
+                                           | (F.col("score") < MIN_LANGUAGE_SCORE)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep each line where it stands first; documents left without any text go."""
-    cleaned = lines.remove_repeated_lines(docs)
+    own = {name: f"__own_{name}" for name in ("n_lines", "n_removed") if name in docs.columns}
+    cleaned = lines.remove_repeated_lines(docs.withColumnsRenamed(own))
     emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
     kept = cleaned.where(~F.coalesce(emptied, F.lit(False)))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept.select(*[F.col(own.get(name, name)).alias(name) for name in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
