@@ -82,3 +82,22 @@ BROADCAST_ROWS = 1_000_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of a stored, narrow table if it has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+# Words of 64 bits in a filter of ids; it is sent to every executor.
+FILTER_WORDS = 1 << 20
+
+
+def may_hold(df: DataFrame, ids: DataFrame, name: str = "row_id") -> DataFrame:
+    """``df`` with ``listed``: false only where ``ids`` surely lacks the row's id.
+
+    Both have the id as ``name``.  One bit stands for each id's hash, so rows with
+    large columns can skip a shuffled join with ``ids`` they take no part in.  The
+    filter never exceeds ``FILTER_WORDS`` rows; with very many ids it lets more rows through.
+    """
+    bit = F.pmod(F.xxhash64(name), F.lit(64 * FILTER_WORDS))
+    words = ids.select(bit.alias("__bit")).groupBy(F.expr("__bit div 64").alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(__bit % 64 AS INT))")).alias("__bits"))
+    marked = df.withColumn("__bit", bit).withColumn("__word", F.expr("__bit div 64")).join(F.broadcast(words), "__word", "left")
+    listed = F.expr("coalesce(shiftrightunsigned(__bits, CAST(__bit % 64 AS INT)) & 1L = 1L, false)")
+    return marked.withColumn("listed", listed).drop("__bit", "__word", "__bits")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermend.llm.common import small_side, store, text_batches, text_chunks, with_row_id
+from ledgermend.llm.common import may_hold, small_side, store, text_batches, text_chunks, with_row_id
 from ledgermend.llm.hashing import SpanHashes, mixed
 
 MAX_EDITS = 2
@@ -269,9 +269,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS,
     """
     texts = with_row_id(text_batches(docs).select("text")).select("row_id", F.coalesce("text", F.lit("")).alias("text"))
     removed = store(repeated_lines(texts, max_edits, min_chars), "line-removed")
-    judged = with_row_id(docs.select(F.struct(*docs.columns).alias("doc"))).join(
-        removed.hint("shuffle_hash"), "row_id", "left") \
-        .select("doc", without_lines("doc.text", "lines").alias("cleaned"))
+    marked = may_hold(with_row_id(docs.select(F.struct(*docs.columns).alias("doc"))), removed)
+    # Only documents that may lose lines to others are shuffled.
+    joined = marked.where("listed").join(removed.hint("shuffle_hash"), "row_id", "left").select("doc", "lines")
+    alone = marked.where("NOT listed").select("doc", F.lit(None).cast("array<int>").alias("lines"))
+    judged = joined.unionByName(alone).select("doc", without_lines("doc.text", "lines").alias("cleaned"))
     kept = [F.col("cleaned.text").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c)
             for c in docs.columns if c not in ("n_lines", "n_removed")]
     return judged.select(*kept, "cleaned.n_lines", "cleaned.n_removed")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.common import store, text_batches, with_row_id
+from ledgermend.llm.common import may_hold, store, text_batches, with_row_id
 from ledgermend.llm.components import connected_components
 from ledgermend.llm.hashing import SpanHashes, mixed
 
@@ -174,7 +174,7 @@ def verify_groups(docs: DataFrame, groups: DataFrame, words: int, similarity: fl
                                          "links": links[some]}))
         return pd.concat(out) if out else pd.DataFrame({"node": [], "other": [], "links": []}).astype("int64")
 
-    texts = docs.select("row_id", "text").join(dealt, "row_id")
+    texts = may_hold(docs.select("row_id", "text"), groups).where("listed").drop("listed").join(dealt, "row_id")
     return texts.groupBy("cell").applyInPandas(run, "node long, other long, links long")
 
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgermend.llm import attention, language, leakage, lines, packing, passages, scoring, similar, tokens
+from ledgermend.llm import attention, common, language, leakage, lines, packing, passages, scoring, similar, tokens
 from ledgermend.llm.common import with_row_id
 from ledgermend.llm.components import connected_components
 
@@ -309,3 +309,13 @@ def test_empty_tables(spark, saved):
     assert leakage.benchmark_overlaps(none, items).count() == 0
     assert language.identify_languages(none, language.train_language_model(none)).count() == 0
     assert scoring.score_texts(none.selectExpr("doc_id", "text", "true AS held_out")).count() == 0
+
+
+def test_id_filter_never_misses(spark, monkeypatch):
+    rows, ids = spark.range(3000).withColumnRenamed("id", "row_id"), spark.range(0, 3000, 7).withColumnRenamed("id", "row_id")
+    for size in (1, 1 << 20):
+        monkeypatch.setattr(common, "FILTER_WORDS", size)
+        listed = {r["row_id"] for r in common.may_hold(rows, ids).where("listed").collect()}
+        assert listed >= set(range(0, 3000, 7))
+    assert len(listed) < 450
+    assert common.may_hold(rows, ids.limit(0)).where("listed").count() == 0
