@@ -24,7 +24,7 @@ def store(df: DataFrame, kind: str) -> DataFrame:
 
 
 # Rows that Spark hands to a Python worker at a time.
-BATCH_ROWS = 1_000
+BATCH_ROWS = 300
 
 
 def text_batches(df: DataFrame) -> DataFrame:

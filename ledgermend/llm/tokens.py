@@ -104,6 +104,10 @@ class WordEncoder:
             coded = ids.tobytes()
             self.cache.update((word, coded[start:stop]) for word, start, stop in zip(some, bounds, bounds[1:]))
 
+    def forget_words(self) -> None:
+        """Give the memory of the known words back; a worker may do something else next."""
+        self.cache = {"": b""}
+
     def _encode_whole(self, text: str) -> bytes:
         self.model.normalizer, self.model.pre_tokenizer = self.whole
         return self._bytes(self.model.encode(text, add_special_tokens=False).ids)
