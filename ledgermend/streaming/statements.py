@@ -1,18 +1,23 @@
 """Continuous ingest of bank statement uploads with Structured Streaming.
 
 Upload rows arrive as Parquet files in a folder.  Each path is imported
-once: a streaming de-duplication on ``path`` keeps its key in the state
-store (sharded by path across executors), so a re-upload, even much later,
-adds nothing.  Parsed lines are appended to a Parquet table by the file
+once, by its first upload: the state store remembers the paths (sharded
+across executors), so a re-upload, even much later, adds nothing, and of
+several uploads that arrive together the earliest counts, as in a batch
+import.  Parsed lines are appended to a Parquet table by the file
 sink, which together with the checkpoint gives exactly-once output: a
 stopped query restarted from its checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgermend.session import new_run_dir
 from ledgermend.sources.bank_statements import parse_statements
@@ -32,6 +37,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
 
 
+def first_upload(key: tuple[str], uploads: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest of a new path's uploads; nothing for a path that came before."""
+    order = ["uploaded_at", "content"]
+    best = None
+    for some in uploads:
+        some = some if best is None else pd.concat([best, some])
+        best = some.sort_values(order).head(1)
+    if not state.exists:
+        state.update((True,))
+        yield best
+
+
 def statement_stream(spark: SparkSession, uploads: str, max_files_per_trigger: int | None = None
                      ) -> DataFrame:
     """Streaming statement lines from upload files under ``uploads`` (a folder or glob)."""
@@ -39,8 +56,10 @@ def statement_stream(spark: SparkSession, uploads: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.parquet(uploads).filter(F.col("kind") == "bank_statement") \
-        .select("path", "mapping", "content").dropDuplicates(["path"])
-    return parse_statements(files)
+        .select("path", "mapping", "content", "uploaded_at")
+    first = files.groupBy("path").applyInPandasWithState(
+        first_upload, files.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return parse_statements(first)
 
 
 def start_statement_ingest(spark: SparkSession, uploads: str, table: str, checkpoint: str,

@@ -13,7 +13,7 @@ import pytest
 
 from ledgermend.sources import bank_statements as bs
 from ledgermend.sources.id_lists import parse_id_lists, read_id_list
-from ledgermend.sources.tables import read_table
+from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
 from ledgermend.streaming import statements as stream
 from tests.conftest import assert_same_rows, data_dir
 
@@ -134,3 +134,17 @@ def test_first_upload_of_a_path_counts(spark):
     uploads = spark.createDataFrame(
         rows, "path string, kind string, mapping string, content string, uploaded_at timestamp")
     assert [r.amount for r in bs.import_bank_statements(uploads).collect()] == [Decimal("2.0000")]
+
+
+def test_stream_takes_the_earliest_of_uploads_that_arrive_together(spark, tmp_path):
+    def upload(path, label, hour):
+        return path, "bank_statement", "bank_b", f"Date;Libellé;Catégorie;Débit;Crédit\n2025-01-02;{label};x;1,00;\n", \
+            dt.datetime(2025, 1, 1, hour)
+
+    schema = TABLE_SCHEMAS["import_file"]
+    folders = [str(tmp_path / name) for name in ("in", "table", "checkpoint")]
+    first = [upload("a", "late", 9), upload("a", "early", 3), upload("b", "only", 5)]
+    spark.createDataFrame(first, schema).repartition(3).write.parquet(folders[0])
+    assert sorted(r.description for r in stream.ingest_statements(spark, *folders).collect()) == ["early", "only"]
+    spark.createDataFrame([upload("a", "again", 1), upload("c", "new", 7)], schema).write.mode("append").parquet(folders[0])
+    assert sorted(r.description for r in stream.ingest_statements(spark, *folders).collect()) == ["early", "new", "only"]
