@@ -20,8 +20,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """
     taken = df.select(F.lit(1).alias("one")).limit(max_rows + 1).collect()
     return F.broadcast(df) if len(taken) <= max_rows else df
-
-
-def literal_table(spark, rows, schema: str) -> DataFrame:
-    """A small table from Python values, broadcast: its size is the list's."""
-    return F.broadcast(spark.createDataFrame(list(rows), schema))

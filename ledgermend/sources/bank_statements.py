@@ -159,14 +159,6 @@ def import_bank_statements(import_files: DataFrame) -> DataFrame:
     return parse_statements(statement_files(import_files))
 
 
-def read_bank_statements(spark: SparkSession, path: str, mapping: str) -> DataFrame:
-    """Read statement files of one layout from a file or folder."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.lit(mapping).alias("mapping"),
-        F.col("value").alias("content"))
-    return parse_statements(files)
-
-
 def import_bank_statements_job(spark: SparkSession, source: str) -> DataFrame:
     from ledgermend.sources.tables import read_table
     return import_bank_statements(read_table(spark, source, "import_file"))
