@@ -138,7 +138,6 @@ def tokenize_pieces(docs: DataFrame, spec: str, max_tokens: int, end_id: int) ->
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32",
                                               "task", "place"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
-        encoder.forget_words()
 
     rows = text_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))

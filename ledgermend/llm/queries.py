@@ -51,7 +51,9 @@ def score_texts_job(spark: SparkSession, source: str) -> DataFrame:
 
 def remove_repeated_passages_job(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur twice."""
-    return passages.remove_repeated_passages(table(spark, source, "documents")).drop("kept")
+    cleaned = passages.remove_repeated_passages(table(spark, source, "documents"))
+    # A cut may fall inside a character, whose rest is no text.
+    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def nearest_vectors_job(spark: SparkSession, source: str) -> DataFrame:
