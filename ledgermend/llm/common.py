@@ -52,10 +52,12 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """
     place = df.metadataColumn("_metadata")
     paths = sorted(r[0] for r in df.select(place["file_path"]).distinct().collect())
-    files = df.sparkSession.createDataFrame(list(enumerate(paths)), "__file long, __path string")
+    # A literal, unlike a table made from Python rows, starts no Python workers.
+    files = df.sparkSession.range(0, 1, 1, 1).select(
+        F.posexplode(F.lit(paths).cast("array<string>")).alias("__file", "__path"))
     placed = df.select("*", place["file_path"].alias("__path"), place["row_index"].alias("__index"))
     return placed.join(F.broadcast(files), "__path").withColumn(
-        name, F.col("__file") * FILE_ROWS + F.col("__index")).drop("__path", "__index", "__file")
+        name, F.col("__file").cast("long") * FILE_ROWS + F.col("__index")).drop("__path", "__index", "__file")
 
 
 def fold(doc_id: Column, folds: int) -> Column:
