@@ -15,14 +15,18 @@ def union_records(*dfs: DataFrame, distinct: bool = False) -> DataFrame:
     return out.distinct() if distinct else out
 
 
-def unique_rows(df: DataFrame) -> DataFrame:
+def unique_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct row.
 
     For tables whose rows sharing a key are exact copies (overlapping
     extracts), this is one row per key.  Copies collapse in each map task
     before the shuffle, so a key repeated very often costs little.
+
+    Whole rows of a large table fill a map task's memory without getting
+    fewer.  With ``by``, columns of many different values, they are spread by
+    these first; joins and groupings on them need no further shuffle.
     """
-    return df.distinct()
+    return (df.repartition(*by) if by else df).distinct()
 
 
 def count_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:

@@ -15,8 +15,8 @@ amounts were zeroed by the old version.  The repair, in this order:
 currency, is still not zero.  Journal items may hold exact repeated rows
 (overlapping extracts); every job reads them as one line.
 
-All joins meet on ``move_id``; aggregations are partial before their shuffle,
-and the small company and currency tables are broadcast after a size check.
+Journal items are shuffled once, by ``move_id``, where all joins and windows
+meet; aggregations are partial before their shuffle, and the small company and currency tables are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.dates import fiscal_year
@@ -68,29 +68,31 @@ def _excluded_keys(exclude: DataFrame | None) -> DataFrame | None:
     return exclude.select(F.col(exclude.columns[0]).alias("move_id")).dropna().distinct()
 
 
-def move_scope(lines: DataFrame, moves: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-    """Per customer move: ``move_id, move_type, in_scope``.
+def _spread_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, all lines of a move in one task."""
+    return unique_rows(lines.select(*LINE_COLUMNS), ["move_id"])
+
+
+def with_move_scope(lines: DataFrame, moves: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+    """Add ``move_type`` of customer moves (else NULL) and ``in_scope``.
 
     A move is in the rebalancing scope when it has a grouped line and is not
-    excluded.  Existence needs no de-duplication, so raw lines are read.
+    excluded.
     """
-    grouped = lines.filter(is_grouped_line()).select("move_id").distinct() \
-        .withColumn("__has_grouped", F.lit(True))
-    info = customer_moves(moves).join(grouped, "move_id", "left")
-    in_scope = F.coalesce(F.col("__has_grouped"), F.lit(False))
+    info = customer_moves(moves).withColumn("__open", F.lit(True))
     excluded = _excluded_keys(exclude)
     if excluded is not None:
-        info = info.join(excluded.withColumn("__excluded", F.lit(True)), "move_id", "left")
-        in_scope = in_scope & F.col("__excluded").isNull()
-    return info.select("move_id", "move_type", in_scope.alias("in_scope"))
+        info = info.drop("__open").join(excluded.withColumn("__excluded", F.lit(True)), "move_id", "left") \
+            .select("move_id", "move_type", F.col("__excluded").isNull().alias("__open"))
+    has_grouped = F.max(is_grouped_line()).over(Window.partitionBy("move_id"))
+    return lines.join(info, "move_id", "left") \
+        .withColumn("in_scope", F.coalesce(F.col("__open") & has_grouped, F.lit(False))).drop("__open")
 
 
-def maturity_sources(lines: DataFrame, moves: DataFrame) -> DataFrame:
-    """Earliest due date of grouped lines per customer move and product."""
-    src = lines.filter(is_grouped_line() & F.col("product_id").isNotNull()
-                       & F.col("date_maturity").isNotNull())
-    src = src.join(customer_moves(moves).select("move_id"), "move_id", "left_semi")
-    return src.groupBy("move_id", "product_id").agg(F.min("date_maturity").alias("__due"))
+def with_grouped_due(lines: DataFrame) -> DataFrame:
+    """Add ``__due``, the earliest due date of grouped lines with the same move and product."""
+    source = F.when(is_grouped_line() & F.col("product_id").isNotNull(), F.col("date_maturity"))
+    return lines.withColumn("__due", F.min(source).over(Window.partitionBy("move_id", "product_id")))
 
 
 def _rebalance_test(computed: Column) -> Column:
@@ -120,9 +122,7 @@ def rebalance_invoice_lines(lines: DataFrame, moves: DataFrame,
     balance, and its debit/credit split.  No currency conversion; a stale
     balance beside a right amount stays.
     """
-    joined = unique_rows(lines.select(*LINE_COLUMNS)).join(
-        move_scope(lines, moves, exclude), "move_id", "left")
-    out, _ = _rebalanced(joined)
+    out, _ = _rebalanced(with_move_scope(_spread_lines(lines), moves, exclude))
     return out.select(*LINE_COLUMNS)
 
 
@@ -132,10 +132,11 @@ def propagate_maturity(lines: DataFrame, moves: DataFrame) -> DataFrame:
     The source is the earliest due date among grouped lines with the same
     move and product; lines without a product or a source stay undated.
     """
-    joined = unique_rows(lines.select(*LINE_COLUMNS)).join(
-        maturity_sources(lines, moves), ["move_id", "product_id"], "left")
+    customer = customer_moves(moves).select("move_id", F.lit(True).alias("__customer")).distinct()
+    joined = with_grouped_due(_spread_lines(lines)).join(customer, "move_id", "left")
+    due = F.when(F.col("__customer"), F.col("__due"))
     return joined.select(*[
-        F.coalesce(F.col("date_maturity"), F.col("__due")).alias(c) if c == "date_maturity"
+        F.coalesce(F.col("date_maturity"), due).alias(c) if c == "date_maturity"
         else F.col(c) for c in LINE_COLUMNS])
 
 
@@ -146,7 +147,7 @@ def drop_zero_grouped_lines(lines: DataFrame, moves: DataFrame) -> DataFrame:
     whose move is missing.
     """
     customer = customer_moves(moves).select("move_id", F.lit(True).alias("__customer"))
-    joined = unique_rows(lines.select(*LINE_COLUMNS)).join(customer, "move_id", "left")
+    joined = _spread_lines(lines).join(customer, "move_id", "left")
     doomed = is_grouped_line() & F.col("__customer").isNotNull() & (F.col("balance") == 0)
     return joined.filter(~F.coalesce(doomed, F.lit(False))).select(*LINE_COLUMNS)
 
@@ -159,10 +160,9 @@ def repaired_lines_with_flags(lines: DataFrame, moves: DataFrame,
     due-date sources (name, product, due date) are those of the input, and
     the deletion test reads the rebalanced balance.
     """
-    joined = (unique_rows(lines.select(*LINE_COLUMNS))
-              .join(move_scope(lines, moves, exclude), "move_id", "left")
-              .join(maturity_sources(lines, moves), ["move_id", "product_id"], "left")
-              .withColumn("__given_balance", F.col("balance")))
+    joined = with_move_scope(with_grouped_due(_spread_lines(lines)), moves, exclude) \
+        .withColumn("__due", F.when(F.col("move_type").isNotNull(), F.col("__due"))) \
+        .withColumn("__given_balance", F.col("balance"))
     step1, _ = _rebalanced(joined)
     dated = F.col("date_maturity").isNull() & F.col("__due").isNotNull()
     deleted = F.coalesce(is_grouped_line() & F.col("move_type").isNotNull()

@@ -310,3 +310,29 @@ def test_all_methods_of_a_code_are_linked(spark):
     held = spark.createDataFrame([(1, 7, 3)], "id long, journal_id long, payment_method_id long")
     found = payments.link_provider_journals(held, journals, methods, "card", "Card").collect()
     assert sorted((r["journal_id"], r["payment_method_id"]) for r in found) == [(7, k) for k in range(1, 151)]
+
+
+def _shuffled_plan(spark, make):
+    """The plan of ``make()`` as for tables too large to broadcast, in a session with Spark's own settings."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+              "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    saved = {k: spark.conf.get(k) for k in wanted}
+    try:
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+        return _plan(make())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def _one_line_and_move(spark):
+    """Journal items and moves with one row each, made up for plan checks."""
+    return tuple(spark.createDataFrame([{"id": 1}], TABLE_SCHEMAS[name]) for name in ("account_move_line", "account_move"))
+
+
+def test_repair_reads_and_shuffles_lines_once(spark):
+    lines, moves = _one_line_and_move(spark)
+    plan = _shuffled_plan(spark, lambda: ledger.ledger_repair(lines, moves))
+    assert plan.count("Exchange hashpartitioning(") == 2  # lines and moves
+    assert plan.count("Scan ExistingRDD") == 2
