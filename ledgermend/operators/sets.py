@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,12 @@ def count_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """128 bits that tell rows apart by ``columns``, as two numbers; NULL differs from any value."""
+    cells = [cell for c in columns for cell in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *cells).alias(f"__digest_{seed}") for seed in (1, 2)]
+
+
 def fail_on_key_conflicts(distinct_rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Pass through distinct rows, failing when two of them share a key."""
     versions = F.count(F.lit(1)).over(Window.partitionBy(*keys))
@@ -49,19 +55,22 @@ def detect_drift(current: DataFrame, expected: DataFrame, keys: Sequence[str],
 
     Rows sharing a key are read as one row on each side (a side already known
     to hold one row per key skips that step).  Keys that are identical on
-    both sides give no row.
+    both sides give no row.  Only keys and a digest of the other columns are
+    shuffled; columns whose type differs between the sides are compared as they are.
     """
     keys = list(keys)
+    given, wanted = dict(current.dtypes), dict(expected.dtypes)
     values = [c for c in expected.columns if c not in keys]
-    cur = current.select(*keys, *values)
-    exp = expected.select(*keys, *values)
-    cur = (cur if current_unique else unique_rows(cur)).withColumn("__cur", F.lit(True))
-    exp = (exp if expected_unique else unique_rows(exp)).withColumn("__exp", F.lit(True))
+    digest = row_digest([c for c in values if given[c] == wanted[c]])
+    retyped = [c for c in values if given[c] != wanted[c]]
+    cur = current.select(*keys, *digest, *retyped)
+    exp = expected.select(*keys, *digest, *retyped)
+    compared = [c for c in cur.columns if c not in keys]
+    cur = (cur if current_unique else unique_rows(cur, keys)).withColumn("__cur", F.lit(True))
+    exp = (exp if expected_unique else unique_rows(exp, keys)).withColumn("__exp", F.lit(True))
     joined = cur.alias("c").join(exp.alias("e"), on=keys, how="full_outer")
-    c_cols = [F.col(f"c.{v}") for v in values]
-    e_cols = [F.col(f"e.{v}") for v in values]
     changed = reduce(lambda a, b: a | b,
-                     [~c.eqNullSafe(e) for c, e in zip(c_cols, e_cols)], F.lit(False))
+                     [~F.col(f"c.{v}").eqNullSafe(F.col(f"e.{v}")) for v in compared])
     change = (F.when(F.col("__exp").isNull(), "added")
               .when(F.col("__cur").isNull(), "removed")
               .when(changed, "changed"))

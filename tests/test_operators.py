@@ -14,6 +14,7 @@ from ledgermend.functions.text import rewrite_by_rules, sequence_number, sequenc
 from ledgermend.operators.joins import set_from_lookup, update_from
 from ledgermend.operators.mutate import delete_where, reassign_key, remap_values, update_where
 from ledgermend.operators.sequence import number_within_groups
+from ledgermend.operators.sets import detect_drift
 from ledgermend.plans import accounts, assets, ledger, payments, sanitize
 from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
 from tests.conftest import data_dir
@@ -336,3 +337,15 @@ def test_repair_reads_and_shuffles_lines_once(spark):
     plan = _shuffled_plan(spark, lambda: ledger.ledger_repair(lines, moves))
     assert plan.count("Exchange hashpartitioning(") == 2  # lines and moves
     assert plan.count("Scan ExistingRDD") == 2
+
+
+def test_drift_joins_digests_not_whole_rows(spark):
+    lines, _ = _one_line_and_move(spark)
+    plan = _shuffled_plan(spark, lambda: detect_drift(lines, lines, ["id"]))
+    assert "name#" not in plan.split("Exchange")[0]
+
+
+def test_drift_sees_a_value_change_its_column_or_type(spark):
+    before = spark.createDataFrame([(1, None, 5, 7), (2, 5, None, 7), (3, 1, 2, 7)], "id long, a long, b long, c int")
+    after = spark.createDataFrame([(1, 5, None, 7), (2, 5, None, 7), (3, 1, 2, 8)], "id long, a long, b long, c long")
+    assert sorted(map(tuple, detect_drift(after, before, ["id"]).collect())) == [(1, "changed"), (3, "changed")]
