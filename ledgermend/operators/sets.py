@@ -29,9 +29,9 @@ def unique_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (df.repartition(*by) if by else df).distinct()
 
 
-def count_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """Each distinct row once, with the number of times it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+def count_copies(df: DataFrame, by: Sequence[str], count_col: str = "copies") -> DataFrame:
+    """Each distinct row once, with the number of times it occurs; rows are spread by ``by``."""
+    return df.repartition(*by).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def row_digest(columns: Sequence[str]) -> list[Column]:

@@ -391,7 +391,7 @@ def dedupe_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     clean lines are both read from that copy, so the extract is aggregated
     a single time.
     """
-    staged = materialize(count_copies(lines.select(*LINE_COLUMNS), "copies"),
+    staged = materialize(count_copies(lines.select(*LINE_COLUMNS), ["id"]),
                          f"{target}/distinct_rows.parquet")
     staged.filter(F.col("copies") > 1).write.mode("errorifexists").parquet(f"{target}/quarantine.parquet")
     return fail_on_key_conflicts(staged.drop("copies"), ["id"], "account_move_line")

@@ -14,7 +14,7 @@ from ledgermend.functions.text import rewrite_by_rules, sequence_number, sequenc
 from ledgermend.operators.joins import set_from_lookup, update_from
 from ledgermend.operators.mutate import delete_where, reassign_key, remap_values, update_where
 from ledgermend.operators.sequence import number_within_groups
-from ledgermend.operators.sets import detect_drift
+from ledgermend.operators.sets import count_copies, detect_drift
 from ledgermend.plans import accounts, assets, ledger, payments, sanitize
 from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
 from tests.conftest import data_dir
@@ -349,3 +349,16 @@ def test_drift_sees_a_value_change_its_column_or_type(spark):
     before = spark.createDataFrame([(1, None, 5, 7), (2, 5, None, 7), (3, 1, 2, 7)], "id long, a long, b long, c int")
     after = spark.createDataFrame([(1, 5, None, 7), (2, 5, None, 7), (3, 1, 2, 8)], "id long, a long, b long, c long")
     assert sorted(map(tuple, detect_drift(after, before, ["id"]).collect())) == [(1, "changed"), (3, "changed")]
+
+
+def _ahead_of_shuffle(plan: str) -> str:
+    """What the tasks that read the journal items do before their first shuffle."""
+    return next(part for part in plan.split("Exchange") if "Scan ExistingRDD" in part and "old_invoice_line_id#" in part)
+
+
+def test_copies_are_counted_after_rows_are_spread(spark):
+    lines, _ = _one_line_and_move(spark)
+    plan = _shuffled_plan(spark, lambda: count_copies(lines, ["id"]))
+    assert "Aggregate" not in _ahead_of_shuffle(plan)
+    given = lines.union(lines).union(spark.createDataFrame([{"id": 2}], lines.schema))
+    assert sorted((r["id"], r["copies"]) for r in count_copies(given, ["id"]).collect()) == [(1, 2), (2, 1)]
