@@ -21,7 +21,7 @@ def backfill_account_root(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     line.  Running it twice equals running it once.
     """
     roots = bounded_broadcast(accounts.select("id", "root_id"))
-    return backfill_nulls(unique_rows(lines), roots, {"account_id": "id"},
+    return backfill_nulls(unique_rows(lines, ["id"]), roots, {"account_id": "id"},
                           {"account_root_id": "root_id"})
 
 

@@ -362,3 +362,10 @@ def test_copies_are_counted_after_rows_are_spread(spark):
     assert "Aggregate" not in _ahead_of_shuffle(plan)
     given = lines.union(lines).union(spark.createDataFrame([{"id": 2}], lines.schema))
     assert sorted((r["id"], r["copies"]) for r in count_copies(given, ["id"]).collect()) == [(1, 2), (2, 1)]
+
+
+def test_roots_are_filled_after_rows_are_spread(spark):
+    lines, _ = _one_line_and_move(spark)
+    chart = spark.createDataFrame([{"id": 1}], TABLE_SCHEMAS["account_account"])
+    plan = _shuffled_plan(spark, lambda: accounts.backfill_account_root(lines, chart))
+    assert "Aggregate" not in _ahead_of_shuffle(plan)
