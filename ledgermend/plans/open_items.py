@@ -82,12 +82,13 @@ def settle_open_items(items: DataFrame, block: int = BLOCK_ROWS) -> DataFrame:
         F.max(F.when(F.col("debit"), F.col("id"))).alias("debit_end"),
         F.max(F.when(~F.col("debit"), F.col("id"))).alias("credit_end"))
 
-    along = Window.partitionBy(*keys, "part").orderBy("end")
-    ahead = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the far end backwards, the last end seen on a side is the next one; each row is read once.
+    back = Window.partitionBy(*keys, "part").orderBy(F.desc("end"))
+    seen = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     settled = cuts.select(
-        F.first("debit_end", ignorenulls=True).over(ahead).alias("debit_line_id"),
-        F.first("credit_end", ignorenulls=True).over(ahead).alias("credit_line_id"), *keys,
-        (F.col("end") - F.coalesce(F.lag("end").over(along), "from")).alias("amount"))
+        F.last("debit_end", ignorenulls=True).over(seen).alias("debit_line_id"),
+        F.last("credit_end", ignorenulls=True).over(seen).alias("credit_line_id"), *keys,
+        (F.col("end") - F.coalesce(F.lead("end").over(back), "from")).alias("amount"))
     return settled.filter("debit_line_id IS NOT NULL AND credit_line_id IS NOT NULL AND amount > 0") \
         .groupBy("debit_line_id", "credit_line_id", *keys).agg(F.sum("amount").cast(MONEY).alias("amount"))
 
@@ -99,7 +100,7 @@ def reduce_residuals(lines: DataFrame, settled: DataFrame) -> DataFrame:
         F.struct(F.col("credit_line_id").alias("id"), (-F.col("amount")).alias("off")))).alias("s")).select("s.*")
     off = sides.groupBy("id").agg(F.sum("off").alias("__off"))
     left = F.col("amount_residual") - F.coalesce("__off", F.lit(0))
-    return unique_rows(lines).join(off, "id", "left").withColumn("amount_residual", left.cast(MONEY)).select(*lines.columns)
+    return unique_rows(lines, ["id"]).join(off, "id", "left").withColumn("amount_residual", left.cast(MONEY)).select(*lines.columns)
 
 
 def _tables(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:

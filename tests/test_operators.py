@@ -15,7 +15,7 @@ from ledgermend.operators.joins import set_from_lookup, update_from
 from ledgermend.operators.mutate import delete_where, reassign_key, remap_values, update_where
 from ledgermend.operators.sequence import number_within_groups
 from ledgermend.operators.sets import count_copies, detect_drift
-from ledgermend.plans import accounts, assets, ledger, payments, sanitize
+from ledgermend.plans import accounts, assets, ledger, open_items, payments, sanitize
 from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
 from tests.conftest import data_dir
 
@@ -369,3 +369,12 @@ def test_roots_are_filled_after_rows_are_spread(spark):
     chart = spark.createDataFrame([{"id": 1}], TABLE_SCHEMAS["account_account"])
     plan = _shuffled_plan(spark, lambda: accounts.backfill_account_root(lines, chart))
     assert "Aggregate" not in _ahead_of_shuffle(plan)
+
+
+def test_settling_reads_each_end_once(spark):
+    items = spark.createDataFrame(
+        [(1, 5, 9, dt.date(2025, 1, 1), D(10)), (2, 5, 9, dt.date(2025, 1, 2), D(-4)), (3, 5, 9, dt.date(2025, 1, 3), D(-9))],
+        "id long, account_id long, partner_id long, due date, amount_residual decimal(18,4)")
+    settled = open_items.settle_open_items(items)
+    assert "unboundedfollowing" not in _plan(settled)  # such a window reads the rest of the group for every row
+    assert sorted((r["debit_line_id"], r["credit_line_id"], r["amount"]) for r in settled.collect()) == [(1, 2, 4), (1, 3, 6)]
