@@ -191,7 +191,7 @@ def rehome_asset_entry_lines(lines: DataFrame, moves: DataFrame, asset_lines: Da
     Any other journal, NULL included, is kept; repeated rows read as one line.
     """
     scope = scope_moves(moves, asset_lines).select(F.col("id").alias("__mid"), F.lit(True).alias("__scope"))
-    unique = unique_rows(lines)
+    unique = unique_rows(lines, ["move_id"])
     joined = unique.join(scope, unique["move_id"] == scope["__mid"], "left")
     new_journal = new_journal_id(journals)
     folded = F.col("__scope").isNotNull() & (

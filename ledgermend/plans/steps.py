@@ -16,7 +16,8 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermend.operators.sets import detect_drift
 from ledgermend.plans import accounts, assets, filters, ledger, registry
@@ -31,6 +32,12 @@ Tables = dict[str, DataFrame]
 StepFn = Callable[[SparkSession, Mapping[str, DataFrame]], Mapping[str, DataFrame]]
 
 
+# A step may return a table with this column: "changed" or "removed" by the step, else NULL.
+# Its changes are then counted while it is written, and its removed rows left out;
+# any other table is compared with the step's input.
+CHANGE = "__change"
+
+
 @dataclass(frozen=True)
 class Step:
     name: str
@@ -47,8 +54,10 @@ class StepResult:
 
 
 def _backfill_account_root(spark, db):
-    return {"account_move_line": accounts.backfill_account_root(db["account_move_line"],
-                                                                db["account_account"])}
+    lines = db["account_move_line"].withColumn(CHANGE, F.col("account_root_id").isNull())
+    filled = F.col(CHANGE) & F.col("account_root_id").isNotNull()
+    return {"account_move_line": accounts.backfill_account_root(lines, db["account_account"])
+            .withColumn(CHANGE, F.when(filled, "changed"))}
 
 
 def _normalize_account_codes(spark, db):
@@ -66,17 +75,21 @@ def _repair_saved_filters(spark, db):
 
 def _rehome_asset_entries(spark, db):
     moves, asset_lines = db["account_move"], db["account_asset_line"]
+    lines = db["account_move_line"].withColumn(CHANGE, F.col("journal_id"))
+    rehomed = ~F.col("journal_id").eqNullSafe(F.col(CHANGE))
     return {
         "account_move": assets.rehome_asset_entries(moves, asset_lines, db["account_asset"],
                                                     db["account_journal"]),
-        "account_move_line": assets.rehome_asset_entry_lines(db["account_move_line"], moves,
-                                                             asset_lines, db["account_journal"]),
+        "account_move_line": assets.rehome_asset_entry_lines(lines, moves, asset_lines, db["account_journal"])
+        .withColumn(CHANGE, F.when(rehomed, "changed")),
         "account_journal": assets.with_asset_journal(db["account_journal"]),
     }
 
 
 def _ledger_repair(spark, db):
-    return {"account_move_line": ledger.ledger_repair(db["account_move_line"], db["account_move"])}
+    flagged = ledger.repaired_lines_with_flags(db["account_move_line"], db["account_move"])
+    change = F.when(F.col("__deleted"), "removed").when(F.col("__changed") | F.col("__dated"), "changed")
+    return {"account_move_line": flagged.select(*ledger.LINE_COLUMNS, change.alias(CHANGE))}
 
 
 # The data-fix steps of the upgrade, in order.
@@ -105,6 +118,17 @@ def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
                         expected_unique=before_unique).count()
 
 
+def write_step_table(df: DataFrame, path: str) -> int | None:
+    """Write a table that a step returns; the number of its changes if the step marks them."""
+    if CHANGE not in df.columns:
+        df.write.mode("errorifexists").parquet(path)
+        return None
+    changes = Observation()
+    df.observe(changes, F.count(CHANGE).alias("rows")) \
+        .filter(~F.col(CHANGE).eqNullSafe(F.lit("removed"))).drop(CHANGE).write.mode("errorifexists").parquet(path)
+    return int(changes.get.get("rows") or 0)
+
+
 def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
                 steps: Sequence[Step] = UPGRADE_STEPS, last: int | None = None,
                 first: int | None = None, check_first: bool = False) -> tuple[Tables, list[StepResult]]:
@@ -137,14 +161,15 @@ def apply_steps(spark: SparkSession, db: Mapping[str, DataFrame], root: str,
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"
         try:
             changed = dict(step.run(spark, tables))
-            for name, df in changed.items():
-                df.write.mode("errorifexists").parquet(table_path(f"{folder}/{attempt}", name))
+            counted = {name: write_step_table(df, table_path(f"{folder}/{attempt}", name))
+                       for name, df in changed.items()}
         except Exception:
             log.exception("step %d %s failed; the run stops here", step_no, step.name)
             break
         fresh = {name: spark.read.parquet(table_path(f"{folder}/{attempt}", name)) for name in changed}
         rows_changed = sum(count_changes(tables[name], fresh[name], TABLE_KEYS.get(name, ("id",)),
                                          before_unique=name in stepped)
+                           if counted[name] is None else counted[name]
                            for name in fresh if name not in step.uncounted)
         write_marker(spark, folder, {"step": step.name, "attempt": attempt,
                                      "tables": sorted(fresh), "rows_changed": rows_changed})

@@ -15,7 +15,7 @@ from ledgermend.operators.joins import set_from_lookup, update_from
 from ledgermend.operators.mutate import delete_where, reassign_key, remap_values, update_where
 from ledgermend.operators.sequence import number_within_groups
 from ledgermend.operators.sets import count_copies, detect_drift
-from ledgermend.plans import accounts, assets, ledger, open_items, payments, sanitize
+from ledgermend.plans import accounts, assets, ledger, open_items, payments, sanitize, steps
 from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
 from tests.conftest import data_dir
 
@@ -378,3 +378,13 @@ def test_settling_reads_each_end_once(spark):
     settled = open_items.settle_open_items(items)
     assert "unboundedfollowing" not in _plan(settled)  # such a window reads the rest of the group for every row
     assert sorted((r["debit_line_id"], r["credit_line_id"], r["amount"]) for r in settled.collect()) == [(1, 2, 4), (1, 3, 6)]
+
+
+def test_marked_changes_are_counted_during_the_write(spark, tmp_path):
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
+    change = F.when(F.col("id") == 1, "removed").when(F.col("id") == 2, "changed")
+    marked = steps.Step("marked", lambda _, db: {"t": db["t"].withColumn(steps.CHANGE, change)})
+    for skipped in (False, True):  # the second run resumes from the first one's snapshot
+        tables, results = steps.apply_steps(spark, {"t": table}, str(tmp_path), [marked])
+        assert [(r.rows_changed, r.skipped) for r in results] == [(2, skipped)]
+        assert sorted(map(tuple, tables["t"].collect())) == [(2, "b"), (3, "c")]
