@@ -388,3 +388,18 @@ def test_marked_changes_are_counted_during_the_write(spark, tmp_path):
         tables, results = steps.apply_steps(spark, {"t": table}, str(tmp_path), [marked])
         assert [(r.rows_changed, r.skipped) for r in results] == [(2, skipped)]
         assert sorted(map(tuple, tables["t"].collect())) == [(2, "b"), (3, "c")]
+
+
+def test_steps_mark_the_lines_they_change(spark):
+    # Made-up lines of one customer invoice: one without a root, one with, and a grouped leftover at zero.
+    rows = [{"id": 1, "move_id": 1, "account_id": 5, "name": "a"},
+            {"id": 2, "move_id": 1, "account_id": 5, "name": "b", "account_root_id": 3},
+            {"id": 3, "move_id": 1, "account_id": 6, "name": "(OLD GROUPED ITEM)", "balance": D(0)}]
+    db = {"account_move_line": spark.createDataFrame(rows, TABLE_SCHEMAS["account_move_line"]),
+          "account_move": spark.createDataFrame([{"id": 1, "move_type": "out_invoice"}], TABLE_SCHEMAS["account_move"]),
+          "account_account": spark.createDataFrame([{"id": 5, "root_id": 9}], TABLE_SCHEMAS["account_account"])}
+    expected = {"backfill_account_root": {1: "changed", 2: None, 3: None}, "ledger_repair": {1: None, 2: None, 3: "removed"}}
+    for step in steps.UPGRADE_STEPS:
+        if step.name in expected:
+            marked = step.run(spark, db)["account_move_line"]
+            assert {r["id"]: r[steps.CHANGE] for r in marked.collect()} == expected[step.name]
