@@ -403,3 +403,9 @@ def test_steps_mark_the_lines_they_change(spark):
         if step.name in expected:
             marked = step.run(spark, db)["account_move_line"]
             assert {r["id"]: r[steps.CHANGE] for r in marked.collect()} == expected[step.name]
+
+
+def test_refresh_shuffles_each_table_once(spark):
+    lines, moves = _one_line_and_move(spark)
+    plan = _shuffled_plan(spark, lambda: ledger.refresh_repair(lines, lines, moves, dt.datetime(2025, 1, 1)))
+    assert plan.count("Exchange hashpartitioning(") == 5  # both ledgers, and the moves for each of three joins
