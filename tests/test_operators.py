@@ -409,3 +409,11 @@ def test_refresh_shuffles_each_table_once(spark):
     lines, moves = _one_line_and_move(spark)
     plan = _shuffled_plan(spark, lambda: ledger.refresh_repair(lines, lines, moves, dt.datetime(2025, 1, 1)))
     assert plan.count("Exchange hashpartitioning(") == 5  # both ledgers, and the moves for each of three joins
+
+
+def test_repair_with_exclusions_shuffles_lines_once(spark):
+    lines, moves = _one_line_and_move(spark)
+    exclude = spark.createDataFrame([(7,)], "id long")
+    plan = _shuffled_plan(spark, lambda: ledger.ledger_repair(lines, moves, exclude))
+    assert plan.count("Exchange hashpartitioning(") == 3  # lines, moves and excluded ids
+    assert plan.count("Scan ExistingRDD") == 3
