@@ -288,6 +288,27 @@ def test_attention_learns_from_whole_texts(saved, monkeypatch):
     assert all(r["score"] / r["n_tokens"] > -1.2 for r in found)
 
 
+def test_attention_is_fitted_in_tasks(saved):
+    # The session's own process keeps no vocabulary and adds up no task's fit.
+    tokens.word_encoder.cache_clear()
+    rows = [(k, f"word{k % 7} and word{k % 5}", k % 4 == 0) for k in range(40)]
+    assert scoring.score_texts(saved(rows, "doc_id long, text string, held_out boolean")).count() == 40
+    assert tokens.word_encoder.cache_info().currsize == 0
+
+
+@pytest.mark.parametrize("size", [50, 70_000])
+def test_rows_are_summed_by_place(size):
+    draw = np.random.default_rng(4)
+    at = np.minimum(draw.geometric(0.05, 3_000), size) - 2
+    at[0] = size - 1
+    rows = draw.random((3_000, 3))
+    wanted = np.zeros((size, 3))
+    np.add.at(wanted, at[at >= 0], rows[at >= 0])
+    places, sums = attention.summed_rows(at, rows)
+    assert set(places) == set(at[at >= 0])
+    assert sums == pytest.approx(wanted[places])
+
+
 def test_attention_scores_sum_to_one():
     draw = np.random.default_rng(3)
     ids = draw.integers(2, 39, 3_000)
