@@ -63,3 +63,11 @@ def test_stages_take_empty_tables(spark, saved, tmp_path):
     docs = saved([], SCHEMA, files=1)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).collect() == []
+
+
+def test_texts_lose_their_lines_in_one_step(spark, saved):
+    # A filter on the result must not clean every text a second time.
+    docs = saved([(1, "one line\nanother line"), (2, "one line")], "doc_id long, text string")
+    plan = corpus_pipeline.drop_repeated_lines(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    # Documents that are shuffled and those that are not are cleaned after they are joined again.
+    assert plan.count("ArrowEvalPython") == 1
