@@ -86,6 +86,9 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
 
 COMPLETE_MARKER = "_COMPLETE"
 
+# Whole ledgers are written after each step; this takes less room than Spark's default.
+COMPRESSION = "zstd"
+
 
 class SchemaMismatch(ValueError):
     """A table is missing, lacks a declared column or has one of another type."""
@@ -166,7 +169,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     Only worth it when the result is reused (several later updates read it);
     the copy also cuts the plan's lineage.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.parquet(path)
 
 

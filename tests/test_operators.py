@@ -16,7 +16,7 @@ from ledgermend.operators.mutate import delete_where, reassign_key, remap_values
 from ledgermend.operators.sequence import number_within_groups
 from ledgermend.operators.sets import count_copies, detect_drift
 from ledgermend.plans import accounts, assets, ledger, open_items, payments, sanitize, steps
-from ledgermend.sources.tables import TABLE_SCHEMAS, read_table
+from ledgermend.sources.tables import TABLE_SCHEMAS, declared_schema, materialize, read_table
 from tests.conftest import data_dir
 
 D = Decimal
@@ -417,3 +417,7 @@ def test_repair_with_exclusions_shuffles_lines_once(spark):
     plan = _shuffled_plan(spark, lambda: ledger.ledger_repair(lines, moves, exclude))
     assert plan.count("Exchange hashpartitioning(") == 3  # lines, moves and excluded ids
     assert plan.count("Scan ExistingRDD") == 3
+
+
+def test_frozen_tables_are_compressed_well(spark, tmp_path):
+    assert all(".zstd." in file for file in materialize(spark.range(9), f"{tmp_path}/t").inputFiles())
