@@ -23,7 +23,7 @@ from ledgermend.operators.sets import detect_drift
 from ledgermend.plans import accounts, assets, filters, ledger, registry
 from ledgermend.plans.snapshots import assert_integrity, integrity_report
 from ledgermend.session import new_run_dir
-from ledgermend.sources.tables import (TABLE_KEYS, is_complete, read_marker, read_tables,
+from ledgermend.sources.tables import (COMPRESSION, TABLE_KEYS, is_complete, read_marker, read_tables,
                                        row_counts, table_path, write_marker)
 
 log = logging.getLogger(__name__)
@@ -121,11 +121,12 @@ def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
 def write_step_table(df: DataFrame, path: str) -> int | None:
     """Write a table that a step returns; the number of its changes if the step marks them."""
     if CHANGE not in df.columns:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         return None
     changes = Observation()
     df.observe(changes, F.count(CHANGE).alias("rows")) \
-        .filter(~F.col(CHANGE).eqNullSafe(F.lit("removed"))).drop(CHANGE).write.mode("errorifexists").parquet(path)
+        .filter(~F.col(CHANGE).eqNullSafe(F.lit("removed"))).drop(CHANGE) \
+        .write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return int(changes.get.get("rows") or 0)
 
 

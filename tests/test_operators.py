@@ -421,3 +421,10 @@ def test_repair_with_exclusions_shuffles_lines_once(spark):
 
 def test_frozen_tables_are_compressed_well(spark, tmp_path):
     assert all(".zstd." in file for file in materialize(spark.range(9), f"{tmp_path}/t").inputFiles())
+
+
+def test_step_tables_are_compressed_well(spark, tmp_path):
+    for name, change in (("counted", "changed"), ("plain", None)):
+        table = spark.range(9)
+        steps.write_step_table(table.withColumn(steps.CHANGE, F.lit(change)) if change else table, f"{tmp_path}/{name}")
+        assert all(".zstd." in file for file in spark.read.parquet(f"{tmp_path}/{name}").inputFiles())
