@@ -36,7 +36,7 @@ from ledgermend.operators.sets import count_copies, fail_on_key_conflicts, uniqu
 from ledgermend.operators.sizing import bounded_broadcast
 from ledgermend.session import new_run_dir
 from ledgermend.sources.id_lists import parse_id_lists
-from ledgermend.sources.tables import materialize, read_table
+from ledgermend.sources.tables import COMPRESSION, materialize, read_table
 
 log = logging.getLogger(__name__)
 
@@ -317,7 +317,7 @@ def run_ledger_repair(spark: SparkSession, lines: DataFrame, moves: DataFrame,
         F.sum(F.col("__deleted").cast("long")).alias("deleted"),
     )
     observed.filter(~F.col("__deleted")).select(*LINE_COLUMNS) \
-        .write.mode("errorifexists").parquet(f"{target}/account_move_line.parquet")
+        .write.mode("errorifexists").parquet(f"{target}/account_move_line.parquet", compression=COMPRESSION)
     repaired = spark.read.parquet(f"{target}/account_move_line.parquet")
     report = unbalanced_moves(repaired, moves, companies, currencies, lines_are_unique=True)
     audit = Observation("unbalanced_after_repair")

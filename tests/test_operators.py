@@ -428,3 +428,10 @@ def test_step_tables_are_compressed_well(spark, tmp_path):
         table = spark.range(9)
         steps.write_step_table(table.withColumn(steps.CHANGE, F.lit(change)) if change else table, f"{tmp_path}/{name}")
         assert all(".zstd." in file for file in spark.read.parquet(f"{tmp_path}/{name}").inputFiles())
+
+
+def test_repaired_ledgers_are_compressed_well(spark, tmp_path):
+    names = ("account_move_line", "account_move", "res_company", "res_currency")
+    tables = [spark.createDataFrame([], declared_schema(name)) for name in names]
+    repaired, _ = ledger.run_ledger_repair(spark, *tables, str(tmp_path))
+    assert repaired.inputFiles() and all(".zstd." in file for file in repaired.inputFiles())
