@@ -57,6 +57,12 @@ def test_row_ids_do_not_depend_on_file_splits(spark, saved):
     assert found[0] == found[1] and len(set(found[0].values())) == 500
 
 
+def test_row_ids_need_no_python_worker(saved):
+    rows = with_row_id(saved([(1,), (2,)], "doc_id long"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" in plan and "LogicalRDD" not in plan
+
+
 def test_packing_is_gapless_and_whole(saved, texts):
     rows = packing.pack_documents(saved(texts, DOC), max_tokens=64).toPandas()
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -83,6 +89,27 @@ def test_words_and_added_tokens_encode_like_the_library():
         whole.encode(text, add_special_tokens=False).ids for text in some]
 
 
+def test_workers_give_freed_memory_back():
+    def held():
+        with open("/proc/self/smaps_rollup") as file:
+            return int(re.search(r"Anonymous:\s+(\d+)", file.read())[1]) // 1024
+
+    batches, kept = common.freeing(iter([1, 2])), []
+    next(batches)
+    some = [b"x" * 100_000 for _ in range(2_000)]
+    kept.append(some.pop())  # the last one keeps the C library from giving back the others by itself
+    most = held()
+    del some
+    next(batches)
+    assert held() < most - 150
+
+
+def test_known_words_are_held_compactly():
+    encoder = tokens.WordEncoder(tokens.read_tokenizer())
+    encoder.encode(["one two three", "four five"])
+    assert encoder.ids.nbytes == 2 * len(encoder.ids) > 0
+
+
 def test_plan_fills_gaps_exactly():
     counts = np.zeros(101, int)
     counts[[60, 30, 10, 25, 15, 100]] = [4, 2, 2, 2, 2, 3]
