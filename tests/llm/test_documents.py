@@ -336,6 +336,41 @@ def test_rows_are_summed_by_place(size):
     assert sums == pytest.approx(wanted[places])
 
 
+def test_attention_changes_only_the_ids_it_meets():
+    draw = np.random.default_rng(5)
+    ids, sizes = draw.integers(2, 39, 2_000), np.full(20, 100)
+    ids[99::100] = 39
+    fit = attention.start_fit(ids, sizes, 40, 1, epochs=1)
+    before = fit.weights["embed"].copy()
+    fit.learn(np.where(ids < 39, ids % 10 + 2, ids), sizes)
+    changed = (fit.weights["embed"] != before).any(1)
+    assert changed[2:12].all() and not changed[12:39].any()
+
+
+def test_attention_slopes_are_those_of_the_scores():
+    draw = np.random.default_rng(7)
+    ids, sizes = draw.integers(2, 39, 150), np.array([70, 16, 64])
+    ids[np.cumsum(sizes) - 1] = 39
+    fit = attention.start_fit(ids, sizes, 40, 1, epochs=1)
+    inputs, targets, runs = attention.lay_targets(ids, sizes, 1)
+    seen = inputs[runs[:, None] + np.arange(-1, attention.RUN)].reshape(len(runs), -1)
+    wanted = targets[runs[:, None] + np.arange(attention.RUN)].reshape(len(runs), -1)
+    to_x = np.zeros((*seen.shape, attention.SIZE), np.float32)
+    blame = np.zeros((*wanted.shape, attention.EXPERTS), np.float32)
+    slopes = {name: np.zeros_like(w) for name, w in fit.weights.items() if name != "embed"}
+    fit.find_slopes(seen, wanted, to_x, blame, slopes)
+    slopes["embed"] = np.zeros_like(fit.weights["embed"])
+    np.add.at(slopes["embed"], seen[seen >= 0], to_x[seen >= 0])
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        totals = []
+        for step in (0.01, -0.01):
+            fit.weights[name][at] += step
+            totals.append(fit.model().log10(ids, sizes).astype(float).sum() * np.log(10))
+            fit.weights[name][at] -= step
+        assert (totals[0] - totals[1]) / 0.02 == pytest.approx(slope[at], rel=0.02)
+
+
 def test_attention_scores_sum_to_one():
     draw = np.random.default_rng(3)
     ids = draw.integers(2, 39, 3_000)
